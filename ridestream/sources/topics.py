@@ -142,3 +142,31 @@ def from_starting_offsets(
     # Partitions that appear after the start are read from their beginning.
     start = F.coalesce(F.element_at(_offsets_map(first), F.col("partition")), F.lit(-1).cast("bigint"))
     return records.where(F.col("offset") >= start)
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: a folder as is, a single file as a one-file glob."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    stripped = path.rstrip("/")
+    return f"{stripped[:-1]}[{stripped[-1]}]"
+
+
+def land_records(records: DataFrame, folder: str) -> None:
+    """Append topic records to a folder topic as new files (new arrivals for its streams)."""
+    records.select(*[f.name for f in TOPIC_RECORD_SCHEMA.fields]).write.mode("append").parquet(folder)
+
+
+def offset_cuts(records: DataFrame, fraction: float = 0.5) -> dict[int, int]:
+    """A per-partition offset at the given fraction of each partition (one row per partition)."""
+    rows = records.groupBy("partition").agg(F.percentile_approx("offset", fraction).alias("cut")).collect()
+    return {int(r["partition"]): int(r["cut"]) for r in rows}
+
+
+def split_at(records: DataFrame, cuts: Mapping[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Records up to and including each partition's cut, and the records after it."""
+    cut = F.coalesce(F.element_at(_offsets_map(cuts), F.col("partition")), F.lit(-1).cast("bigint"))
+    return records.where(F.col("offset") <= cut), records.where(F.col("offset") > cut)
