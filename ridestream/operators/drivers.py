@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from ridestream.functions.schemas import PLACEHOLDER_TRIP_ID
 from ridestream.operators.trips import rank_within
 
-DRIVER_LATEST = F.struct("event_ts", "event_id")
-
 
 def _real_trip(col: str = "trip_id"):
     return F.when(F.col(col) != PLACEHOLDER_TRIP_ID, F.col(col))
@@ -26,7 +24,7 @@ def driver_points(clean_points: DataFrame) -> DataFrame:
 def driver_latest_location(clean_points: DataFrame) -> DataFrame:
     """Last known position per driver: greatest event time, ties to the greater event id."""
     latest = driver_points(clean_points).groupBy("driver_id").agg(
-        F.max_by(F.struct("event_ts", "lat", "lon", "trip_id", "status"), DRIVER_LATEST).alias("p")
+        F.max_by(F.struct("event_ts", "lat", "lon", "trip_id", "status"), F.struct("event_ts", "event_id")).alias("p")
     )
     return latest.select(
         "driver_id",

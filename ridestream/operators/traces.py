@@ -14,7 +14,10 @@ from ridestream.functions.event_time import seconds_between
 from ridestream.functions.geo import haversine_km
 from ridestream.functions.schemas import PLACEHOLDER_TRIP_ID
 
-TRIP_ORDER = Window.partitionBy("trip_id").orderBy("event_ts", "event_id")
+
+def trip_order():
+    """A trip's points in order: event time, then event id."""
+    return Window.partitionBy("trip_id").orderBy("event_ts", "event_id")
 
 
 def real_trip_points(clean_points: DataFrame) -> DataFrame:
@@ -24,7 +27,7 @@ def real_trip_points(clean_points: DataFrame) -> DataFrame:
 
 def with_previous(points: DataFrame) -> DataFrame:
     """Each point with its predecessor in the trip and the step distance and time."""
-    prev = {c: F.lag(c).over(TRIP_ORDER) for c in ("event_id", "event_ts", "lat", "lon", "status")}
+    prev = {c: F.lag(c).over(trip_order()) for c in ("event_id", "event_ts", "lat", "lon", "status")}
     out = points.withColumns({f"prev_{c}": col for c, col in prev.items()})
     return out.withColumns(
         {
@@ -127,4 +130,4 @@ def orphan_trips(clean_points: DataFrame, clean_events: DataFrame) -> DataFrame:
 
 def point_sequence(clean_points: DataFrame) -> DataFrame:
     """Real-trip points numbered 1.. in trip order as ``seq``."""
-    return real_trip_points(clean_points).withColumn("seq", F.row_number().over(TRIP_ORDER))
+    return real_trip_points(clean_points).withColumn("seq", F.row_number().over(trip_order()))

@@ -15,8 +15,11 @@ from ridestream.functions.event_time import seconds_between
 from ridestream.functions.geo import haversine_km
 from ridestream.functions.schemas import EVENT_TYPES
 
-# Stage rank used to break event-time ties: later stages win.
-STAGE_RANK = F.create_map(*[x for i, t in enumerate(EVENT_TYPES) for x in (F.lit(t), F.lit(i))])
+
+def stage_rank(event_type: Column) -> Column:
+    """Position of an event type in stage order, used to break event-time ties (later stages win)."""
+    ranks = F.create_map(*[x for i, t in enumerate(EVENT_TYPES) for x in (F.lit(t), F.lit(i))])
+    return F.coalesce(ranks[event_type], F.lit(-1))
 
 
 def _earliest(value: Column, order: Column, where: Column | None = None) -> Column:
@@ -237,7 +240,7 @@ def latest_event_time(clean_events: DataFrame) -> Column:
 def stale_open_trips(clean_events: DataFrame, summary: DataFrame, idle_hours: float = 2.0) -> DataFrame:
     """Open trips whose latest event is at least ``idle_hours`` before the newest event seen."""
     newest = latest_event_time(clean_events)
-    order = F.struct("event_ts", F.coalesce(STAGE_RANK[F.col("event_type")], F.lit(-1)), "event_id")
+    order = F.struct("event_ts", stage_rank(F.col("event_type")), "event_id")
     last = clean_events.groupBy("trip_id").agg(
         F.max_by(F.struct("event_type", "event_ts"), order).alias("last"),
         F.count_distinct("event_id").alias("events"),
