@@ -39,23 +39,40 @@ def decode_envelope(records: DataFrame, keep_kafka_ts: bool = True) -> DataFrame
     return records.select(*cols)
 
 
+def parsed_once(records: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """Evaluate ``columns`` (holding the JSON parse) exactly once per record.
+
+    The columns are produced by a one-element ``inline``, a Generate node.
+    Catalyst cannot push a filter on generated columns below it, so checks on
+    parsed fields run on the parsed struct instead of being pushed into the
+    scan, where each referenced field would parse the whole payload again
+    (and would run before any repartition that spreads the parsing).
+    """
+    return records.select(F.inline(F.array(F.struct(*columns))))
+
+
 def parse_geolocation(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """GPS topic records as the nine geolocation fields and ``kafka_ts``.
 
     ``keep`` names record columns (``topic``, ``offset``, ...) to carry along
     after ``kafka_ts``. One row out per record in.
     """
-    parsed = records.select(
-        F.from_json(payload_text("value"), GEOLOCATION_SCHEMA).alias("_geo"),
-        F.col("timestamp").alias("kafka_ts"),
-        *keep,
+    parsed = parsed_once(
+        records,
+        [
+            F.from_json(payload_text("value"), GEOLOCATION_SCHEMA).alias("_geo"),
+            F.col("timestamp").alias("kafka_ts"),
+            *[F.col(c) for c in keep],
+        ],
     )
     return parsed.select(*[F.col(f"_geo.{f}").alias(f) for f in GEOLOCATION_FIELDS], "kafka_ts", *keep)
 
 
 def parse_lifecycle(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Lifecycle topic records as one nested struct column ``lc``."""
-    return records.select(F.from_json(payload_text("value"), LIFECYCLE_SCHEMA).alias("lc"), *keep)
+    return parsed_once(
+        records, [F.from_json(payload_text("value"), LIFECYCLE_SCHEMA).alias("lc"), *[F.col(c) for c in keep]]
+    )
 
 
 def flatten_lifecycle(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

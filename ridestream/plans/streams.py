@@ -63,8 +63,10 @@ LIFECYCLE_EVENTS_SCHEMA = T.StructType(
 
 
 def topic_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The landed records of a topic table as a stream."""
-    return read_topic_folder(spark, stream_path(spark, tables.table_path(data_dir, name)))
+    """The landed records of a topic table as a stream, spread like the batch scan."""
+    path = tables.table_path(data_dir, name)
+    splits = tables.scan_splits(read_topic_table(spark, path))
+    return tables.spread(spark, read_topic_folder(spark, stream_path(spark, path)), splits)
 
 
 def _read_table(spark: SparkSession, table: ParquetTable, schema: T.StructType) -> DataFrame:

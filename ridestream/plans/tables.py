@@ -1,4 +1,13 @@
-"""Loading the landed tables of a data folder."""
+"""Loading the landed tables of a data folder.
+
+A landed topic table may hold few Parquet row groups, and a scan cannot
+split a row group, so a small table can arrive in fewer splits than the
+cluster has cores. ``spread`` then hash-partitions the raw records on their
+unique topic position over the cluster's parallelism before any JSON is
+parsed; hashing a unique key spreads evenly and, unlike round-robin, needs no
+sort to stay deterministic when a task is retried. On large inputs the scan
+already yields more splits than cores and nothing is added to the plan.
+"""
 
 from __future__ import annotations
 
@@ -16,14 +25,31 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def scan_splits(df: DataFrame) -> int:
+    """Number of input splits of a batch scan (planning only, no job)."""
+    return df.rdd.getNumPartitions()
+
+
+def spread(spark: SparkSession, df: DataFrame, splits: int | None = None) -> DataFrame:
+    """Spread topic records over the cluster when the scan has fewer splits than cores."""
+    parallelism = spark.sparkContext.defaultParallelism
+    n = splits if splits is not None else scan_splits(df)
+    return df.repartition(parallelism, "topic", "partition", "offset") if n < parallelism else df
+
+
+def topic_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Landed topic records of table ``name``, spread over the cluster if needed."""
+    return spread(spark, spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table_path(data_dir, name)))
+
+
 def geo_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """GPS topic records as landed from the broker."""
-    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table_path(data_dir, "geo_records"))
+    return topic_records(spark, data_dir, "geo_records")
 
 
 def lifecycle_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip lifecycle topic records as landed from the broker."""
-    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table_path(data_dir, "lifecycle_records"))
+    return topic_records(spark, data_dir, "lifecycle_records")
 
 
 def risk_zones(spark: SparkSession, data_dir: str) -> DataFrame:
