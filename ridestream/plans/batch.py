@@ -106,7 +106,9 @@ def alert_trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = summary(spark, data_dir).select(
         F.col("trip_id").alias("_tid"), "city", "ride_type", "driver_id", "final_state", "started_ts", "completed_ts"
     )
-    joined = al.join(facts, al["trip_id"] == facts["_tid"], "left")
+    # The placeholder trip id is not a trip: its alerts keep null trip columns.
+    real_trip = al["trip_id"] != PLACEHOLDER_TRIP_ID
+    joined = al.join(facts, (al["trip_id"] == facts["_tid"]) & real_trip, "left")
     t = parse_event_time(F.col("source_timestamp_utc"))
     in_ride = (
         F.when(t.between(F.col("started_ts"), F.col("completed_ts")), F.lit(True))
