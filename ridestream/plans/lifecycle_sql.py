@@ -8,51 +8,11 @@ aggregates over them. Tests compare the jobs with these statements.
 
 from __future__ import annotations
 
-_OBJ = "is_obj"
-_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
-
-
-def _text(path: str) -> str:
-    return (
-        f"CASE WHEN {_OBJ} THEN CASE json_type(s, '{path}') "
-        f"WHEN 'VARCHAR' THEN json_extract_string(s, '{path}') "
-        f"WHEN 'BIGINT' THEN CAST(json_extract(s, '{path}') AS VARCHAR) "
-        f"WHEN 'UBIGINT' THEN CAST(json_extract(s, '{path}') AS VARCHAR) END END"
-    )
-
-
-def _double(path: str) -> str:
-    return (
-        f"CASE WHEN {_OBJ} THEN CASE WHEN json_type(s, '{path}') IN {_NUMBER_TYPES} "
-        f"THEN CAST(json_extract(s, '{path}') AS DOUBLE) "
-        f"WHEN json_type(s, '{path}') = 'VARCHAR' THEN CASE json_extract_string(s, '{path}') "
-        "WHEN 'NaN' THEN CAST('NaN' AS DOUBLE) WHEN '+NaN' THEN CAST('NaN' AS DOUBLE) WHEN '-NaN' THEN CAST('NaN' AS DOUBLE) "
-        "WHEN 'Infinity' THEN CAST('Infinity' AS DOUBLE) WHEN '+Infinity' THEN CAST('Infinity' AS DOUBLE) "
-        "WHEN '+INF' THEN CAST('Infinity' AS DOUBLE) WHEN '-Infinity' THEN CAST('-Infinity' AS DOUBLE) "
-        "WHEN '-INF' THEN CAST('-Infinity' AS DOUBLE) END END END"
-    )
-
-
-_ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?$"
-
-
-def _event_time(col: str) -> str:
-    t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
-
-    def g(i: int) -> str:
-        return f"regexp_extract({t}, '{_ISO}', {i})"
-
-    local = f"try_strptime({g(1)} || ' ' || {g(2)} || '.' || substr(rpad({g(3)}, 6, '0'), 1, 6), '%Y-%m-%d %H:%M:%S.%f')"
-    zone = g(4)
-    offset_min = (
-        f"CASE WHEN {zone} IN ('', 'Z') THEN 0 ELSE (CASE WHEN substr({zone}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
-        f"(CAST(substr({zone}, 2, 2) AS INTEGER) * 60 + CAST(substr({zone}, 5, 2) AS INTEGER)) END"
-    )
-    return (
-        f"CASE WHEN regexp_matches({t}, '{_ISO}') THEN {local} - to_minutes(CAST({offset_min} AS BIGINT)) "
-        f"WHEN regexp_matches({t}, '^\\d{{1,15}}$') THEN make_timestamp(CAST({t} AS BIGINT) * 1000) END"
-    )
-
+from ridestream.plans.sql_parts import double as _double
+from ridestream.plans.sql_parts import event_time as _event_time
+from ridestream.plans.sql_parts import finite_positive as _finite_positive
+from ridestream.plans.sql_parts import payload as _payload
+from ridestream.plans.sql_parts import text as _text
 
 _FIELDS = ",\n    ".join(
     [
@@ -91,14 +51,16 @@ LIFECYCLE_COLUMNS = (
 # Parsed records, their verdicts, and the clean events.
 PARSED_CTES = f"""
 raw AS (
-  SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS ts, value, CAST(decode(value) AS VARCHAR) AS s
+  SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS ts, value, {_payload()} AS s
   FROM lifecycle_records
 ), objs AS (
-  SELECT *, coalesce(json_valid(s) AND json_type(s) = 'OBJECT', false) AS is_obj FROM raw
+  SELECT *, coalesce(json_valid(s) AND json_type(CASE WHEN json_valid(s) THEN s END) = 'OBJECT', false) AS is_obj FROM raw
+), objs_js AS (
+  SELECT *, CASE WHEN is_obj THEN s END AS js FROM objs
 ), parsed AS (
   SELECT topic, "partition", "offset", ts, value, is_obj,
     {_FIELDS}
-  FROM objs
+  FROM objs_js
 ), timed AS (
   SELECT *, {_event_time('timestamp_utc')} AS event_ts FROM parsed
 ), checked AS (
@@ -153,8 +115,6 @@ def _with_more(body: str) -> str:
     return f"WITH {PARSED_CTES}, {body}"
 
 
-def _finite_positive(col: str) -> str:
-    return f"({col} IS NOT NULL AND NOT isnan({col}) AND {col} > 0 AND {col} < CAST('Infinity' AS DOUBLE))"
 
 
 LIFECYCLE_EVENTS_SQL = _with(f"SELECT {LIFECYCLE_COLUMNS} FROM parsed")
