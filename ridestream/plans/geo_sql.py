@@ -264,3 +264,66 @@ FROM (
   FROM (SELECT p.*, o.js FROM parsed p JOIN objs_js o USING (topic, "partition", "offset")) WHERE is_obj
 ) GROUP BY ALL"""
 )
+
+# ---- zones ----------------------------------------------------------------------------
+
+ZONE_CTES = """
+zraw AS (
+  SELECT DISTINCT * FROM risk_zones
+), zring AS (
+  SELECT *, CASE WHEN len(polygon) >= 2 AND polygon[1] = polygon[len(polygon)] THEN polygon[1:len(polygon) - 1]
+                 ELSE polygon END AS ring
+  FROM zraw
+), zones AS (
+  SELECT zone_id, city, trim(zone_name) AS zone_name, category, risk_level, CAST(len(ring) AS INTEGER) AS vertices, ring,
+    timezone('UTC', active_from) AS active_from, timezone('UTC', active_to) AS active_to,
+    list_min(list_transform(ring, lambda v: v.lat)) AS lat0, list_max(list_transform(ring, lambda v: v.lat)) AS lat1,
+    list_min(list_transform(ring, lambda v: v.lon)) AS lon0, list_max(list_transform(ring, lambda v: v.lon)) AS lon1
+  FROM zring WHERE polygon IS NOT NULL AND len(list_distinct(ring)) >= 3
+), hits AS (
+  SELECT p.event_id, z.zone_id, p.trip_id, p.driver_id, p.event_ts, p.lat, p.lon, z.risk_level, p.user_id, p.timestamp_utc
+  FROM points p JOIN zones z
+    ON p.lat BETWEEN z.lat0 AND z.lat1 AND p.lon BETWEEN z.lon0 AND z.lon1
+   AND z.active_from <= p.event_ts AND (z.active_to IS NULL OR p.event_ts < z.active_to)
+  WHERE len(list_filter(range(1, len(z.ring) + 1), lambda i:
+      (z.ring[i].lat > p.lat) <> (z.ring[CASE WHEN i = 1 THEN len(z.ring) ELSE i - 1 END].lat > p.lat)
+      AND p.lon < (z.ring[CASE WHEN i = 1 THEN len(z.ring) ELSE i - 1 END].lon - z.ring[i].lon) * (p.lat - z.ring[i].lat)
+                  / (z.ring[CASE WHEN i = 1 THEN len(z.ring) ELSE i - 1 END].lat - z.ring[i].lat) + z.ring[i].lon)) % 2 = 1
+), visits AS (
+  SELECT trip_id, zone_id, min(event_ts) AS enter_ts, max(event_ts) AS exit_ts, count(*) AS points
+  FROM (SELECT h.trip_id, h.zone_id, h.event_ts, s.seq - row_number() OVER (PARTITION BY h.trip_id, h.zone_id ORDER BY s.seq) AS grp
+        FROM hits h JOIN steps s ON h.event_id = s.event_id)
+  GROUP BY trip_id, zone_id, grp
+)"""
+
+
+def _zones(body: str) -> str:
+    return f"WITH {GEO_CTES}, {ZONE_CTES}\n{body}"
+
+
+RISK_ZONE_REGISTRY_CLEAN_SQL = (
+    f"WITH {ZONE_CTES.split('), hits AS (')[0]})\n"
+    "SELECT zone_id, city, zone_name, category, risk_level, vertices, ring, active_from, active_to FROM zones"
+)
+GEOFENCE_HITS_SQL = _zones("SELECT event_id, zone_id, trip_id, driver_id, event_ts, lat, lon, risk_level FROM hits")
+ZONE_ENTRY_EXIT_SQL = _zones("SELECT trip_id, zone_id, enter_ts, exit_ts, points FROM visits")
+ZONE_DWELL_TIME_SQL = _zones(
+    """SELECT zone_id, CAST(enter_ts AS DATE) AS visit_date, count(*) AS visits, count(DISTINCT trip_id) AS trips,
+  sum((epoch_us(exit_ts) - epoch_us(enter_ts)) / 1e6) AS dwell_s
+FROM visits GROUP BY ALL"""
+)
+ZONE_EXPOSURE_BY_DRIVER_SQL = _zones(
+    """SELECT driver_id, CAST(event_ts AS DATE) AS activity_date, count(DISTINCT event_id) AS points_in_zones,
+  count(DISTINCT zone_id) AS zones, max(risk_level) AS max_risk_level
+FROM hits WHERE driver_id IS NOT NULL GROUP BY ALL"""
+)
+GEOFENCE_ALERTS_SQL = _zones(
+    """SELECT trip_id AS key,
+  substr(md5('alert:' || event_id), 1, 8) || '-' || substr(md5('alert:' || event_id), 9, 4) || '-' ||
+  substr(md5('alert:' || event_id), 13, 4) || '-' || substr(md5('alert:' || event_id), 17, 4) || '-' ||
+  substr(md5('alert:' || event_id), 21, 12) AS event_id,
+  event_id AS source_event_id, timestamp_utc AS source_timestamp_utc, trip_id, user_id, driver_id, lat, lon,
+  true AS risk_alert, 'zone:' || CAST(zone_id AS VARCHAR) AS reason, zone_id, '1.0' AS schema_version
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY coalesce(risk_level, -2147483648) DESC, zone_id) AS rn FROM hits)
+WHERE rn = 1"""
+)
