@@ -6,10 +6,11 @@ belong to a real driver) but never count it as a trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestream.functions.schemas import PLACEHOLDER_TRIP_ID
+from ridestream.operators.sessions import bucket_sessions, session_of_points
 from ridestream.operators.trips import rank_within
 
 
@@ -62,22 +63,31 @@ def driver_daily_activity(clean_points: DataFrame, summary: DataFrame) -> DataFr
 
 
 def driver_shift_sessions(clean_points: DataFrame, max_gap_minutes: float = 30.0) -> DataFrame:
-    """Split each driver's points into shifts separated by silences over ``max_gap_minutes``."""
+    """Split each driver's points into shifts separated by silences over ``max_gap_minutes``.
+
+    Built from gap-wide time buckets (``ridestream.operators.sessions``), so a
+    driver id shared by many devices does not end up in a single task.
+    Distinct trips per shift come from distinct (driver, bucket, trip) triples.
+    """
     pts = driver_points(clean_points)
-    w = Window.partitionBy("driver_id").orderBy("event_ts", "event_id")
-    prev = F.lag("event_ts").over(w)
-    gap_s = F.unix_micros(F.col("event_ts")) - F.unix_micros(prev)
-    flagged = pts.withColumn(
-        "_new", F.when(prev.isNull() | (gap_s > F.lit(int(max_gap_minutes * 60 * 1_000_000))), 1).otherwise(0)
+    gap_s = max_gap_minutes * 60.0
+    buckets = bucket_sessions(pts, "driver_id", gap_s)
+    shifts = buckets.groupBy("driver_id", "session_no").agg(
+        F.min("first_ts").alias("session_start"), F.max("last_ts").alias("session_end"), F.sum("points").alias("points")
+    )
+    trips = (
+        session_of_points(pts.select("driver_id", "event_ts", _real_trip().alias("trip")).where(F.col("trip").isNotNull()), "driver_id", gap_s, buckets)
+        .groupBy("driver_id", "session_no")
+        .agg(F.count_distinct("trip").alias("trips"))
+    )
+    out = shifts.join(trips, ["driver_id", "session_no"], "left")
+    return out.select(
+        "driver_id",
+        "session_start",
+        "session_end",
+        F.col("points").cast("bigint").alias("points"),
+        F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"),
     )
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sessions = flagged.withColumn("_session", F.sum("_new").over(run))
-    return sessions.groupBy("driver_id", "_session").agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("points"),
-        F.count_distinct(_real_trip()).alias("trips"),
-    ).drop("_session")
 
 
 def top_drivers_by_points(clean_points: DataFrame, top: int = 10) -> DataFrame:

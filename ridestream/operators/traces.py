@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ridestream.functions.event_time import seconds_between
 from ridestream.functions.geo import haversine_km
 from ridestream.functions.schemas import PLACEHOLDER_TRIP_ID
+from ridestream.operators.sessions import sessions
 
 
 def trip_order():
@@ -83,22 +84,15 @@ def speed_anomaly_points(clean_points: DataFrame, max_kmh: float = 200.0) -> Dat
     return flagged.select("event_id", "trip_id", "event_ts", "prev_event_id", "speed_kmh")
 
 
-def gap_segments(points: DataFrame, key: str, max_gap_s: float, order: list[str]) -> DataFrame:
-    """Number runs of points per ``key`` split where the gap exceeds ``max_gap_s``."""
-    w = Window.partitionBy(key).orderBy(*order)
-    gap = seconds_between(F.col("event_ts"), F.lag("event_ts").over(w))
-    starts = points.withColumn("_new", F.when(gap.isNull() | (gap > max_gap_s), 1).otherwise(0))
-    run = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return starts.withColumn("segment_no", F.sum("_new").over(run).cast("int")).drop("_new")
-
-
 def trip_gap_segments(clean_points: DataFrame, max_gap_s: float = 60.0) -> DataFrame:
     """Split trip traces where the device was silent for more than ``max_gap_s``."""
-    seg = gap_segments(real_trip_points(clean_points), "trip_id", max_gap_s, ["event_ts", "event_id"])
-    return seg.groupBy("trip_id", "segment_no").agg(
-        F.min("event_ts").alias("start_ts"),
-        F.max("event_ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("points"),
+    seg = sessions(real_trip_points(clean_points), "trip_id", max_gap_s)
+    return seg.select(
+        "trip_id",
+        F.col("session_no").alias("segment_no"),
+        "start_ts",
+        "end_ts",
+        F.col("points").cast("bigint").alias("points"),
     )
 
 

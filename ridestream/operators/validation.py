@@ -5,14 +5,16 @@ Every topic record gets exactly one verdict: the first failed check, else
 carried the same event id and passed the checks, else ``ok``. The ``ok``
 records are the clean events every analytic reads.
 
-The duplicate check is one window partitioned by event id. Records that
-already failed a check are keyed by their own topic position instead, so
-unparseable records (which share a null event id) never pile up in one task.
+The duplicate check finds each event id's first arrival with a hash
+aggregate and joins it back. Records that already failed a check are keyed
+by their own topic position instead, so unparseable records (which share a
+null event id) never pile up in one task. The clean tables skip the join:
+one aggregate per event id picks the first arrival's fields directly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestream.functions.event_time import parse_event_time, seconds_between
@@ -73,18 +75,37 @@ def lifecycle_prechecks(records: DataFrame) -> DataFrame:
     return parsed.withColumn("failure", _first_failure(checks))
 
 
+def _arrival(prefix: str = "") -> Column:
+    return F.struct(
+        F.col(f"{prefix}timestamp").alias("ts"), F.col(f"{prefix}partition").alias("p"), F.col(f"{prefix}offset").alias("o")
+    )
+
+
 def with_verdict(checked: DataFrame) -> DataFrame:
-    """Add ``reason``: the failure, else ``duplicate`` for later arrivals of an event id, else ``ok``."""
+    """Add ``reason``: the failure, else ``duplicate`` for later arrivals of an event id, else ``ok``.
+
+    The first arrival of every event id is found with a hash aggregate
+    (combined map-side, so a hot id shrinks before the shuffle) and joined
+    back. Failed records join on their own topic position, never on a shared
+    null id, so they spread evenly; adaptive execution splits a hot event id.
+    """
     passed = F.col("failure").isNull()
-    arrival = Window.partitionBy(
-        F.when(passed, F.col("event_id")).alias("_k_id"),
-        F.when(~passed, F.col("topic")).alias("_k_topic"),
-        F.when(~passed, F.col("partition")).alias("_k_part"),
-        F.when(~passed, F.col("offset")).alias("_k_off"),
-    ).orderBy("timestamp", "partition", "offset")
-    first = F.row_number().over(arrival) == 1
-    reason = F.when(~passed, F.col("failure")).when(first, F.lit("ok")).otherwise(F.lit("duplicate"))
-    return checked.withColumn("reason", reason)
+    key = F.when(passed, F.concat(F.lit("i"), F.col("event_id"))).otherwise(
+        F.concat_ws(":", F.lit("r"), F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    )
+    keyed = checked.withColumn("_key", key)
+    firsts = (
+        keyed.where(passed)
+        .groupBy("_key")
+        .agg(F.min(_arrival()).alias("_first"))
+    )
+    joined = keyed.join(firsts, "_key", "left")
+    reason = (
+        F.when(~passed, F.col("failure"))
+        .when(_arrival() == F.col("_first"), F.lit("ok"))
+        .otherwise(F.lit("duplicate"))
+    )
+    return joined.withColumn("reason", reason).drop("_key", "_first")
 
 
 def geo_verdicts(records: DataFrame) -> DataFrame:
@@ -130,9 +151,23 @@ def clean_points_from(verdicts: DataFrame, passed_only: bool = False, extra: tup
     )
 
 
-def geo_clean_points(records: DataFrame) -> DataFrame:
+def first_arrivals(checked: DataFrame) -> DataFrame:
+    """Records that passed every check, one per event id: the earliest arrival's row.
+
+    Equivalent to keeping the ``ok`` verdicts, as one hash aggregate with
+    map-side combining instead of a join back to every record.
+    """
+    passed = checked.where(F.col("failure").isNull())
+    cols = [c for c in passed.columns if c != "event_id"]
+    picked = passed.groupBy("event_id").agg(F.min_by(F.struct(*cols), _arrival()).alias("_r"))
+    return picked.select("event_id", *[F.col(f"_r.{c}").alias(c) for c in cols]).withColumn(
+        "reason", F.lit("ok")
+    )
+
+
+def geo_clean_points(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Valid, deduplicated GPS points: one per distinct valid event id, earliest arrival kept."""
-    return clean_points_from(geo_verdicts(records))
+    return clean_points_from(first_arrivals(geo_prechecks(records)), extra=extra)
 
 
 def clean_lifecycle_from(verdicts: DataFrame, passed_only: bool = False) -> DataFrame:
@@ -154,7 +189,7 @@ def clean_lifecycle_from(verdicts: DataFrame, passed_only: bool = False) -> Data
 
 def clean_lifecycle_events(records: DataFrame) -> DataFrame:
     """Clean lifecycle events: ``ok`` records only, one per distinct valid event id."""
-    return clean_lifecycle_from(lifecycle_verdicts(records))
+    return clean_lifecycle_from(first_arrivals(lifecycle_prechecks(records)))
 
 
 def event_times(records: DataFrame) -> DataFrame:

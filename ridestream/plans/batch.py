@@ -56,7 +56,7 @@ def parsed_geo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_points(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return validation.clean_points_from(validation.geo_verdicts(tables.geo_records(spark, data_dir)), extra=extra)
+    return validation.geo_clean_points(tables.geo_records(spark, data_dir), extra=extra)
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
