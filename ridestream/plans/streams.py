@@ -380,3 +380,28 @@ def geo_lifecycle_stream_join(spark: SparkSession, data_dir: str, watermark: str
     if not path_exists(spark, out):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(out)
+
+
+# ---- stateful reports --------------------------------------------------------------------
+
+
+def stale_open_trips(spark: SparkSession, data_dir: str, idle_hours: float = 2.0) -> DataFrame:
+    """Open trips idle for ``idle_hours`` of event time, each reported once by a timed-out state."""
+    from ridestream.streaming.stale_trips import OUTPUT_SCHEMA, stale_trip_reports
+
+    src = topic_stream(spark, data_dir, "lifecycle_records")
+    clean = validation.clean_lifecycle_from(validation.lifecycle_prechecks(src), passed_only=True)
+    out = new_folder(spark, "stale-trips")
+    query = (
+        stale_trip_reports(clean, idle_hours)
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", new_folder(spark, "ckpt-stale"))
+        .outputMode("append")
+        .trigger(**AVAILABLE_NOW)
+        .start()
+    )
+    _run(query)
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], OUTPUT_SCHEMA).withColumn("events", F.col("events").cast("bigint"))
+    return spark.read.parquet(out).select("trip_id", "last_event_type", "last_event_ts", F.col("events").cast("bigint"))

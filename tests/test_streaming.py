@@ -181,3 +181,47 @@ def test_batch_log_replay_is_idempotent(spark):
     assert stored.count() == 4
     firsts = merges.first_per_key(stored.withColumn("event_id", F.col("offset")), "event_id", ["timestamp"], ["event_id", "partition"])
     assert firsts.count() == 2
+
+
+def test_stale_trips_reported_once_when_they_become_stale(spark):
+    from ridestream.operators import validation as V
+    from ridestream.streaming.stale_trips import stale_trip_reports
+
+    landing, ck, out = new_folder(spark, "landing"), new_folder(spark, "ck"), new_folder(spark, "out")
+
+    def land_lc(docs, start):
+        rows = [record(d, offset=start + i, seconds=start + i, topic="topic.lifecycle") for i, d in enumerate(docs)]
+        land_records(records_df(spark, rows), landing)
+
+    def run():
+        clean = V.clean_lifecycle_from(V.lifecycle_prechecks(read_topic_folder(spark, landing)), passed_only=True)
+        q = (
+            stale_trip_reports(clean, 2.0)
+            .writeStream.format("parquet")
+            .option("path", out)
+            .option("checkpointLocation", ck)
+            .outputMode("append")
+            .trigger(**AVAILABLE_NOW)
+            .start()
+        )
+        q.awaitTermination()
+        return sorted((r.trip_id, r.last_event_type, r.events) for r in spark.read.parquet(out).collect())
+
+    land_lc(
+        [
+            lifecycle("a1", "REQUESTED", "2026-03-03T10:00:00Z", trip="A"),
+            lifecycle("b1", "REQUESTED", "2026-03-03T10:00:00Z", trip="B"),
+            lifecycle("b2", "COMPLETED", "2026-03-03T10:10:00Z", trip="B"),
+            lifecycle("c1", "ACCEPTED", "2026-03-03T13:00:00Z", trip="C"),
+        ],
+        0,
+    )
+    assert run() == [("A", "REQUESTED", 1)]
+    land_lc(
+        [
+            lifecycle("a2", "ACCEPTED", "2026-03-03T13:30:00Z", trip="A"),
+            lifecycle("d1", "REQUESTED", "2026-03-03T16:00:00Z", trip="D"),
+        ],
+        10,
+    )
+    assert run() == [("A", "REQUESTED", 1), ("C", "ACCEPTED", 1)]
