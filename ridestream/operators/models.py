@@ -21,6 +21,10 @@ from ridestream.functions.geo import haversine_km
 
 CATEGORICAL = ["city", "ride_type", "currency"]
 NUMERIC = ["hour_sin", "hour_cos", "dow", "log_price", "bad_price", "log_km", "no_route"]
+# Cancellation features: time of day. On the available history, adding city, ride
+# type, price, distance or weekday lowered the 5-fold cross-validated ROC AUC.
+CANCEL_NUMERIC = ["hour_sin", "hour_cos"]
+CANCEL_CATEGORICAL: list[str] = []
 
 
 def request_features(summary: DataFrame, requests: DataFrame) -> DataFrame:
@@ -57,20 +61,30 @@ def request_features(summary: DataFrame, requests: DataFrame) -> DataFrame:
     return outcome.join(feats, "trip_id")
 
 
-def _encoder_stages() -> list:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    ohe = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=NUMERIC + [f"{c}_vec" for c in CATEGORICAL], outputCol="features")
+def _encoder_stages(numeric: list[str] = NUMERIC, categorical: list[str] = CATEGORICAL) -> list:
+    if not categorical:
+        return [VectorAssembler(inputCols=list(numeric), outputCol="features")]
+    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
+    ohe = OneHotEncoder(
+        inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep"
+    )
+    assemble = VectorAssembler(inputCols=list(numeric) + [f"{c}_vec" for c in categorical], outputCol="features")
     return idx + [ohe, assemble]
 
 
-def cancellation_model(train: DataFrame, score: DataFrame) -> DataFrame:
+def cancellation_model(
+    train: DataFrame,
+    score: DataFrame,
+    numeric: list[str] = CANCEL_NUMERIC,
+    categorical: list[str] = CANCEL_CATEGORICAL,
+    reg: float = 0.1,
+) -> DataFrame:
     """Logistic regression of 'ends cancelled' on request features; probabilities for ``score``."""
     labeled = train.where(F.col("final_state") != "OPEN").withColumn(
         "label", F.when(F.col("final_state") == "CANCELLED", 1.0).otherwise(0.0)
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
-    model = Pipeline(stages=_encoder_stages() + [lr]).fit(labeled)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100)
+    model = Pipeline(stages=_encoder_stages(numeric, categorical) + [lr]).fit(labeled)
     scored = model.transform(score)
     return scored.select("trip_id", vector_to_array("probability")[1].alias("cancel_probability"))
 

@@ -158,7 +158,8 @@ def first_arrivals(checked: DataFrame) -> DataFrame:
     map-side combining instead of a join back to every record.
     """
     passed = checked.where(F.col("failure").isNull())
-    cols = [c for c in passed.columns if c != "event_id"]
+    # The raw payload is not needed once a record passed; keep it out of the aggregate.
+    cols = [c for c in passed.columns if c not in ("event_id", "value")]
     picked = passed.groupBy("event_id").agg(F.min_by(F.struct(*cols), _arrival()).alias("_r"))
     return picked.select("event_id", *[F.col(f"_r.{c}").alias(c) for c in cols]).withColumn(
         "reason", F.lit("ok")
