@@ -30,7 +30,7 @@ from ridestream.operators import (
 )
 from ridestream.plans import tables
 from ridestream.sources.lake import write_replacing_partitions
-from ridestream.sources.storage import new_folder
+from ridestream.sources.storage import new_folder, shared_root
 
 # Alert time used by the repeatable detector unless a caller supplies one.
 DEFAULT_ALERT_TIME = "2026-01-01 00:00:00"
@@ -404,6 +404,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str, day: str = LAST_DAY)
 
 def pickup_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 5, iterations: int = 10) -> DataFrame:
     """k-means hotspots of clean request origins per city."""
+    shared_root(spark)
     req = clean_events(spark, data_dir).where(F.col("event_type") == "REQUESTED")
     origins = req.select("city", F.col("origin_lat").alias("lat"), F.col("origin_lon").alias("lon"), "event_id")
     return clusters.pickup_hotspots(origins, k, iterations)

@@ -327,3 +327,9 @@ GEOFENCE_ALERTS_SQL = _zones(
 FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY coalesce(risk_level, -2147483648) DESC, zone_id) AS rn FROM hits)
 WHERE rn = 1"""
 )
+
+POINTS_PER_MINUTE_SQL = _geo(
+    """SELECT date_trunc('minute', event_ts) AS window_start, date_trunc('minute', event_ts) + INTERVAL 1 MINUTE AS window_end,
+  status, count(*) AS points, count(DISTINCT driver_id) AS drivers
+FROM points GROUP BY ALL"""
+)

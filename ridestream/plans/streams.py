@@ -37,7 +37,7 @@ from ridestream.sources.topics import (
     split_at,
     stream_path,
 )
-from ridestream.streaming import merges
+from ridestream.streaming import merges, windows
 from ridestream.streaming.flows import (
     AVAILABLE_NOW,
     FlowSet,
@@ -305,46 +305,44 @@ def geofence_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- windowed and joined streams -----------------------------------------------------------
 
 
-def points_per_minute_windowed(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
-    """Points and distinct drivers per one-minute event-time window and status."""
-    src = topic_stream(spark, data_dir, "geo_records")
-    clean = validation.clean_points_from(validation.geo_prechecks(src), passed_only=True)
-    deduped = clean.withWatermark("event_ts", watermark).dropDuplicatesWithinWatermark(["event_id"])
-    counts = deduped.groupBy(F.window("event_ts", "1 minute"), "status").agg(
-        F.count(F.lit(1)).alias("points"), F.collect_set("driver_id").alias("_drivers")
-    )
-    rows = counts.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "status",
-        "points",
-        F.size("_drivers").cast("bigint").alias("drivers"),
-    )
-    log = BatchLog(new_folder(spark, "points-per-minute"))
+def _run_update_mode(spark: SparkSession, rows: DataFrame, name: str) -> str | None:
+    """Run an aggregation in update mode into a batch log; the log's path, or None when nothing was written."""
+    log = BatchLog(new_folder(spark, name))
     query = (
         rows.writeStream.outputMode("update")
-        .foreachBatch(lambda b, i: log.write(b, i))
-        .option("checkpointLocation", new_folder(spark, "ckpt-points-per-minute"))
+        .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id))
+        .option("checkpointLocation", new_folder(spark, f"ckpt-{name}"))
         .trigger(**AVAILABLE_NOW)
         .start()
     )
     _run(query)
-    schema = T.StructType(
-        [
-            T.StructField("window_start", T.TimestampType()),
-            T.StructField("window_end", T.TimestampType()),
-            T.StructField("status", T.StringType()),
-            T.StructField("points", T.LongType()),
-            T.StructField("drivers", T.LongType()),
-        ]
-    )
-    if not path_exists(spark, log.path):
+    return log.path if path_exists(spark, log.path) else None
+
+
+def points_per_minute_windowed(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
+    """Points and distinct drivers per one-minute event-time window and status, as final values."""
+    src = topic_stream(spark, data_dir, "geo_records")
+    clean = validation.clean_points_from(validation.geo_prechecks(src), passed_only=True)
+    path = _run_update_mode(spark, windows.point_counts(clean, watermark), "points-per-minute")
+    schema = "window_start timestamp, window_end timestamp, status string, points bigint, drivers bigint"
+    if path is None:
+        return spark.createDataFrame([], schema)
+    final = windows.latest_window_values(spark.read.parquet(path), ["window_start", "status"], ["window_end", "points", "drivers"])
+    return final.select("window_start", "window_end", "status", "points", "drivers")
+
+
+def partition_throughput_per_minute(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
+    """Records, bytes, bad records and worst lateness per topic partition and broker minute, from both streams."""
+    cols = ["topic", "partition", "timestamp", "value", "failure", "event_ts"]
+    geo = validation.geo_prechecks(topic_stream(spark, data_dir, "geo_records")).select(*cols)
+    life = validation.lifecycle_prechecks(topic_stream(spark, data_dir, "lifecycle_records")).select(*cols)
+    path = _run_update_mode(spark, windows.feed_throughput(geo.unionByName(life), watermark), "partition-throughput")
+    schema = "topic string, partition int, minute timestamp, records bigint, payload_bytes bigint, bad_records bigint, max_lateness_s double"
+    if path is None:
         return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(log.path)
-    latest = stored.groupBy("window_start", "status").agg(
-        F.max_by(F.struct("window_end", "points", "drivers"), F.col("batch_id")).alias("_r")
+    return windows.latest_window_values(
+        spark.read.parquet(path), ["topic", "partition", "minute"], ["records", "payload_bytes", "bad_records", "max_lateness_s"]
     )
-    return latest.select("window_start", "_r.window_end", "status", "_r.points", "_r.drivers")
 
 
 def geo_lifecycle_stream_join(spark: SparkSession, data_dir: str, watermark: str = "6 hours") -> DataFrame:

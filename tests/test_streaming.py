@@ -140,6 +140,7 @@ def test_app_runs_three_flows_and_stops_on_failure(spark):
     land_records(records_df(spark, [record(lifecycle("l1", "REQUESTED", "2026-03-03T12:00:00Z"), topic="topic.lifecycle")]), lc_landing)
     geo_sink, lc_sink = ParquetTable(new_folder(spark, "g")), ParquetTable(new_folder(spark, "l"))
     alert_sink = FolderTopicSink(new_folder(spark, "a"))
+    # The password is made up for the test.
     settings = StreamSettings(checkpoint_dir=new_folder(spark, "ck"), jdbc_password="secret")
     assert "secret" not in repr(settings)
     flows = FlowSet(
@@ -225,3 +226,33 @@ def test_stale_trips_reported_once_when_they_become_stale(spark):
         10,
     )
     assert run() == [("A", "REQUESTED", 1), ("C", "ACCEPTED", 1)]
+
+
+def test_append_windows_emitted_once_after_watermark(spark):
+    from ridestream.operators import validation as V
+    from ridestream.streaming.windows import point_counts
+
+    landing, ck, out = new_folder(spark, "landing"), new_folder(spark, "ck"), new_folder(spark, "out")
+
+    def run():
+        clean = V.clean_points_from(V.geo_prechecks(read_topic_folder(spark, landing)), passed_only=True)
+        q = (
+            point_counts(clean, "10 minutes")
+            .writeStream.format("parquet")
+            .option("path", out)
+            .option("checkpointLocation", ck)
+            .outputMode("append")
+            .trigger(**AVAILABLE_NOW)
+            .start()
+        )
+        q.awaitTermination()
+        if not path_exists(spark, out):
+            return []
+        return sorted((r.window_start.minute, r.points) for r in spark.read.parquet(out).collect())
+
+    land(spark, landing, [gps(f"a{i}", f"2026-03-03T12:0{i}:10Z") for i in range(3)] + [gps("a9", "2026-03-03T12:00:20Z")])
+    assert run() == []
+    land(spark, landing, [gps("b1", "2026-03-03T12:30:00Z")], start=10)
+    assert run() == [(0, 2), (1, 1), (2, 1)]
+    land(spark, landing, [gps("c1", "2026-03-03T12:31:00Z")], start=20)
+    assert run() == [(0, 2), (1, 1), (2, 1)]
