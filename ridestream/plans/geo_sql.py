@@ -333,3 +333,20 @@ POINTS_PER_MINUTE_SQL = _geo(
   status, count(*) AS points, count(DISTINCT driver_id) AS drivers
 FROM points GROUP BY ALL"""
 )
+
+GEO_LIFECYCLE_JOIN_SQL = _both(
+    """SELECT p.event_id, p.trip_id, p.event_ts, r.event_ts AS requested_ts, r.city, upper(trim(r.ride_type)) AS ride_type
+FROM real_points p JOIN clean r
+  ON p.trip_id = r.trip_id AND r.event_type = 'REQUESTED'
+ AND p.event_ts >= r.event_ts AND p.event_ts <= r.event_ts + INTERVAL 4 HOURS"""
+)
+TRIP_GPS_TRACE_SQL = _geo(
+    """SELECT trip_id, count(*) AS n_points, min(event_ts) AS first_ts, max(event_ts) AS last_ts,
+  list({'event_ts': event_ts, 'lat': lat, 'lon': lon, 'status': status} ORDER BY event_ts, event_id) AS points
+FROM real_points GROUP BY trip_id"""
+)
+TOPIC_RECORDS_SQL = """SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "timestampType"
+FROM geo_records
+UNION ALL
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "timestampType"
+FROM lifecycle_records"""
