@@ -7,29 +7,28 @@ one window partition; a trip lasts hours at most, so that group stays small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestream.functions.event_time import seconds_between
 from ridestream.functions.geo import haversine_km
 from ridestream.functions.schemas import PLACEHOLDER_TRIP_ID
+from ridestream.operators.ordering import ordered_steps
 from ridestream.operators.sessions import sessions
 
 
-def trip_order():
-    """A trip's points in order: event time, then event id."""
-    return Window.partitionBy("trip_id").orderBy("event_ts", "event_id")
-
-
 def real_trip_points(clean_points: DataFrame) -> DataFrame:
     """Clean points of real trips (placeholder trip id removed)."""
     return clean_points.where(F.col("trip_id") != PLACEHOLDER_TRIP_ID)
 
 
 def with_previous(points: DataFrame) -> DataFrame:
-    """Each point with its predecessor in the trip and the step distance and time."""
-    prev = {c: F.lag(c).over(trip_order()) for c in ("event_id", "event_ts", "lat", "lon", "status")}
-    out = points.withColumns({f"prev_{c}": col for c, col in prev.items()})
+    """Each point with its predecessor in the trip and the step distance and time.
+
+    Uses time-bucketed ordering (``ridestream.operators.ordering``), so one
+    trip id carried by very many points is still split across tasks.
+    """
+    out = ordered_steps(points, "trip_id", ["event_id", "event_ts", "lat", "lon", "status"])
     return out.withColumns(
         {
             "step_km": haversine_km(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon")),
@@ -124,4 +123,4 @@ def orphan_trips(clean_points: DataFrame, clean_events: DataFrame) -> DataFrame:
 
 def point_sequence(clean_points: DataFrame) -> DataFrame:
     """Real-trip points numbered 1.. in trip order as ``seq``."""
-    return real_trip_points(clean_points).withColumn("seq", F.row_number().over(trip_order()))
+    return ordered_steps(real_trip_points(clean_points), "trip_id", [])

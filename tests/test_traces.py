@@ -175,3 +175,20 @@ def test_zone_visits_are_runs(spark):
     )
     got = sorted((r.points, r.enter_ts) for r in geofence.zone_visits(seq_hits).collect())
     assert [p for p, _ in got] == [1, 2, 3]
+
+
+def test_ordered_steps_match_a_full_sort(spark):
+    from ridestream.operators.ordering import ordered_steps
+
+    rng = random.Random(21)
+    rows, sec = [], 0
+    for i in range(500):
+        sec += rng.choice([0, 1, 7, 59, 60, 61, 400])
+        rows.append(("hot", f"p{rng.randint(0, 10**6):07d}", BASE + dt.timedelta(seconds=sec)))
+    rows += [("other", f"q{i}", BASE + dt.timedelta(seconds=10 * i)) for i in range(5)]
+    df = spark.createDataFrame(rows, "trip_id string, event_id string, event_ts timestamp")
+    got = {(r.trip_id, r.event_id, r.event_ts): (r.seq, r.prev_event_id) for r in ordered_steps(df, "trip_id", ["event_id"]).collect()}
+    for trip in ("hot", "other"):
+        pts = sorted((r for r in rows if r[0] == trip), key=lambda r: (r[2], r[1]))
+        for i, r in enumerate(pts):
+            assert got[r] == (i + 1, pts[i - 1][1] if i else None)
