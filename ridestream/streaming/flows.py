@@ -222,7 +222,28 @@ def supervise(spark: SparkSession, queries: list[StreamingQuery], until_all_done
                 q.stop()
 
 
-def run_app(spark: SparkSession, settings: StreamSettings, flows: FlowSet | None = None, trigger: dict | None = None) -> None:
-    """Run the three flows until any of them ends; the run ends with that flow's outcome."""
+def run_app(
+    spark: SparkSession,
+    settings: StreamSettings,
+    flows: FlowSet | None = None,
+    trigger: dict | None = None,
+    stop_session: bool = True,
+) -> None:
+    """Run the three flows until any of them ends; the run ends with that flow's outcome.
+
+    On any exit (a flow ending or failing, an interrupt, or SIGTERM) every
+    flow is stopped, then the session when ``stop_session`` is set.
+    """
+    import signal
+
+    def terminate(signum, frame):
+        raise KeyboardInterrupt(f"signal {signum}")
+
+    previous = signal.signal(signal.SIGTERM, terminate)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    supervise(spark, start_app(spark, settings, flows, trigger))
+    try:
+        supervise(spark, start_app(spark, settings, flows, trigger))
+    finally:
+        signal.signal(signal.SIGTERM, previous)
+        if stop_session:
+            spark.stop()

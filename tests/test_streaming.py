@@ -256,3 +256,26 @@ def test_append_windows_emitted_once_after_watermark(spark):
     assert run() == [(0, 2), (1, 1), (2, 1)]
     land(spark, landing, [gps("c1", "2026-03-03T12:31:00Z")], start=20)
     assert run() == [(0, 2), (1, 1), (2, 1)]
+
+
+def test_lake_rerun_replaces_only_its_dates(spark):
+    from ridestream.sources.lake import write_replacing_partitions
+
+    path = new_folder(spark, "lake")
+    docs = [gps("e1", "2026-03-03T12:00:00Z"), gps("e2", "2026-03-04T12:00:00Z"), gps("e3", "bad time")]
+    land_records(records_df(spark, [record(d, offset=i) for i, d in enumerate(docs)]), path + "-in")
+    folder = path + "-in"
+
+    from ridestream.functions.event_time import parse_event_time
+    from ridestream.functions.records import parse_geolocation
+
+    def rows_of(records):
+        return parse_geolocation(records).withColumn("event_date", F.to_date(parse_event_time(F.col("timestamp_utc"))))
+
+    write_replacing_partitions(rows_of(read_topic_table(spark, folder)), path, "event_date")
+    write_replacing_partitions(rows_of(read_topic_table(spark, folder)), path, "event_date")
+    first = sorted((r.event_id, str(r.event_date)) for r in spark.read.parquet(path).collect())
+    assert first == [("e1", "2026-03-03"), ("e2", "2026-03-04"), ("e3", "None")]
+    only_e2 = rows_of(read_topic_table(spark, folder)).where(F.col("event_id") == "e2")
+    write_replacing_partitions(only_e2, path, "event_date")
+    assert sorted((r.event_id, str(r.event_date)) for r in spark.read.parquet(path).collect()) == first
