@@ -64,6 +64,7 @@ LIFECYCLE_EVENTS_SCHEMA = T.StructType(
 
 def topic_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The landed records of a topic table as a stream, spread like the batch scan."""
+    tables.use_utc(spark)
     path = tables.table_path(data_dir, name)
     splits = tables.scan_splits(read_topic_table(spark, path))
     return tables.spread(spark, read_topic_folder(spark, stream_path(spark, path)), splits)

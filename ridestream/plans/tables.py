@@ -16,6 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ridestream.functions.schemas import TOPIC_RECORD_SCHEMA
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Jobs state dates, hours and minutes in UTC; pin the session time zone accordingly."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -39,6 +45,7 @@ def spread(spark: SparkSession, df: DataFrame, splits: int | None = None) -> Dat
 
 def topic_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Landed topic records of table ``name``, spread over the cluster if needed."""
+    use_utc(spark)
     return spread(spark, spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table_path(data_dir, name)))
 
 
@@ -54,4 +61,5 @@ def lifecycle_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk-zone registry."""
+    use_utc(spark)
     return load(spark, data_dir, "risk_zones")
