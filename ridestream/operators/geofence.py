@@ -140,17 +140,28 @@ def zone_alerts(hits: DataFrame) -> DataFrame:
 def zone_visits(sequenced_hits: DataFrame) -> DataFrame:
     """Maximal runs of consecutive trip points inside the same zone.
 
-    ``sequenced_hits`` carries ``seq``, the point's position in its trip; a
-    run is a block of consecutive positions (gaps and islands).
+    ``sequenced_hits`` carries ``seq``, the point's position in its trip. A
+    hit starts a visit when the trip's previous point has no hit in the same
+    zone, and ends one when the next point has none; both are equi-joins on
+    (trip, zone, position), whose keys are unique. The k-th start pairs with
+    the k-th end, so only visit boundaries are ever ordered per trip and zone.
     """
-    w = Window.partitionBy("trip_id", "zone_id").orderBy("seq")
-    island = sequenced_hits.withColumn("_grp", F.col("seq") - F.row_number().over(w))
-    visits = island.groupBy("trip_id", "zone_id", "_grp").agg(
-        F.min("event_ts").alias("enter_ts"),
-        F.max("event_ts").alias("exit_ts"),
-        F.count(F.lit(1)).alias("points"),
-    )
-    return visits.drop("_grp")
+    keys = ["trip_id", "zone_id", "seq"]
+    h = sequenced_hits.select(*keys, "event_ts")
+    has_next = h.select("trip_id", "zone_id", (F.col("seq") - 1).alias("seq"), F.lit(True).alias("_next"))
+    has_prev = h.select("trip_id", "zone_id", (F.col("seq") + 1).alias("seq"), F.lit(True).alias("_prev"))
+    flagged = h.join(has_next, keys, "left").join(has_prev, keys, "left")
+    nth = Window.partitionBy("trip_id", "zone_id").orderBy("seq")
+    starts = flagged.where(F.col("_prev").isNull()).select(
+        "trip_id", "zone_id", F.col("seq").alias("s0"), F.col("event_ts").alias("enter_ts"), F.row_number().over(nth).alias("k")
+    )
+    ends = flagged.where(F.col("_next").isNull()).select(
+        "trip_id", "zone_id", F.col("seq").alias("s1"), F.col("event_ts").alias("exit_ts"), F.row_number().over(nth).alias("k")
+    )
+    visits = starts.join(ends, ["trip_id", "zone_id", "k"])
+    return visits.select(
+        "trip_id", "zone_id", "enter_ts", "exit_ts", (F.col("s1") - F.col("s0") + 1).cast("bigint").alias("points")
+    )
 
 
 def zone_dwell_time(visits: DataFrame) -> DataFrame:
