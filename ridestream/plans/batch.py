@@ -30,7 +30,7 @@ from ridestream.operators import (
 )
 from ridestream.plans import tables
 from ridestream.sources.lake import write_replacing_partitions
-from ridestream.sources.storage import new_folder, shared_root
+from ridestream.sources.storage import materialize, new_folder, shared_root
 
 # Alert time used by the repeatable detector unless a caller supplies one.
 DEFAULT_ALERT_TIME = "2026-01-01 00:00:00"
@@ -59,6 +59,16 @@ def clean_points(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()
     return validation.geo_clean_points(tables.geo_records(spark, data_dir), extra=extra)
 
 
+def stored_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lifecycle events written once, for jobs that read them in several branches."""
+    return materialize(spark, clean_events(spark, data_dir), "clean-events")
+
+
+def stored_clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean points written once, for jobs that read them in several branches."""
+    return materialize(spark, clean_points(spark, data_dir), "clean-points")
+
+
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.clean_lifecycle_events(tables.lifecycle_records(spark, data_dir))
 
@@ -132,16 +142,25 @@ def _verdicts_with_quarantine(spark: SparkSession, verdicts: DataFrame, name: st
     return validation.verdict_report(stored)
 
 
+_CHECKED = ["topic", "partition", "offset", "timestamp", "value", "event_id", "failure"]
+_CHECKED_SLIM = ["topic", "partition", "offset", "timestamp", "event_id", "failure"]
+
+
+def stored_checks(spark: SparkSession, checked: DataFrame, name: str, columns: list[str] = _CHECKED) -> DataFrame:
+    """Record checks written once: the duplicate rule reads them twice (first arrivals, then the join back)."""
+    return materialize(spark, checked.select(*columns), name)
+
+
 def geo_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per GPS record; unusable records go to a quarantine table."""
-    return _verdicts_with_quarantine(spark, validation.geo_verdicts(tables.geo_records(spark, data_dir)), "geo-verdicts")
+    checked = stored_checks(spark, validation.geo_prechecks(tables.geo_records(spark, data_dir)), "geo-checks")
+    return _verdicts_with_quarantine(spark, validation.with_verdict(checked), "geo-verdicts")
 
 
 def lifecycle_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per lifecycle record; unusable records go to a quarantine table."""
-    return _verdicts_with_quarantine(
-        spark, validation.lifecycle_verdicts(tables.lifecycle_records(spark, data_dir)), "lifecycle-verdicts"
-    )
+    checked = stored_checks(spark, validation.lifecycle_prechecks(tables.lifecycle_records(spark, data_dir)), "lifecycle-checks")
+    return _verdicts_with_quarantine(spark, validation.with_verdict(checked), "lifecycle-verdicts")
 
 
 def geo_clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +179,10 @@ def event_time_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per topic, partition and verdict."""
-    geo = validation.geo_verdicts(tables.geo_records(spark, data_dir)).select("topic", "partition", "reason")
-    life = validation.lifecycle_verdicts(tables.lifecycle_records(spark, data_dir)).select("topic", "partition", "reason")
-    return feeds.bad_record_summary(geo.unionByName(life))
+    geo = validation.geo_prechecks(tables.geo_records(spark, data_dir)).select(*_CHECKED_SLIM)
+    life = validation.lifecycle_prechecks(tables.lifecycle_records(spark, data_dir)).select(*_CHECKED_SLIM)
+    checked = stored_checks(spark, geo.unionByName(life), "record-checks", _CHECKED_SLIM)
+    return feeds.bad_record_summary(validation.with_verdict(checked).select("topic", "partition", "reason"))
 
 
 def schema_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,12 +276,12 @@ def driver_acceptance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_open_trips(spark: SparkSession, data_dir: str, idle_hours: float = 2.0) -> DataFrame:
-    events = clean_events(spark, data_dir)
+    events = stored_clean_events(spark, data_dir)
     return trips.stale_open_trips(events, trips.trip_summary(events), idle_hours)
 
 
 def active_trips_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = clean_events(spark, data_dir)
+    events = stored_clean_events(spark, data_dir)
     return trips.active_trips_per_minute(events, trips.trip_summary(events))
 
 
@@ -285,11 +305,11 @@ def trip_gps_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traces.trip_distance(clean_points(spark, data_dir))
+    return traces.trip_distance(stored_clean_points(spark, data_dir))
 
 
 def speed_anomaly_points(spark: SparkSession, data_dir: str, max_kmh: float = 200.0) -> DataFrame:
-    return traces.speed_anomaly_points(clean_points(spark, data_dir), max_kmh)
+    return traces.speed_anomaly_points(stored_clean_points(spark, data_dir), max_kmh)
 
 
 def trip_gap_segments(spark: SparkSession, data_dir: str, max_gap_s: float = 60.0) -> DataFrame:
@@ -305,7 +325,7 @@ def orphan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_detour_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    distances = traces.trip_distance(clean_points(spark, data_dir))
+    distances = traces.trip_distance(stored_clean_points(spark, data_dir))
     return trips.route_detour_ratio(distances, trips.request_events(clean_events(spark, data_dir)))
 
 
@@ -321,7 +341,7 @@ def driver_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_shift_sessions(spark: SparkSession, data_dir: str, max_gap_minutes: float = 30.0) -> DataFrame:
-    return drivers.driver_shift_sessions(clean_points(spark, data_dir), max_gap_minutes)
+    return drivers.driver_shift_sessions(stored_clean_points(spark, data_dir), max_gap_minutes)
 
 
 def top_drivers_by_points(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -361,8 +381,8 @@ def geofence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_entry_exit(spark: SparkSession, data_dir: str) -> DataFrame:
-    seq = traces.point_sequence(clean_points(spark, data_dir))
-    hits = geofence.geofence_hits(seq, zones(spark, data_dir), keep=("seq",))
+    seq = traces.point_sequence(stored_clean_points(spark, data_dir))
+    hits = materialize(spark, geofence.geofence_hits(seq, zones(spark, data_dir), keep=("seq",)), "zone-hits")
     return geofence.zone_visits(hits).select("trip_id", "zone_id", "enter_ts", "exit_ts", "points")
 
 
@@ -384,7 +404,7 @@ LAST_DAY = "2026-03-08"
 
 
 def _request_feature_split(spark: SparkSession, data_dir: str, day: str = LAST_DAY):
-    events = clean_events(spark, data_dir)
+    events = stored_clean_events(spark, data_dir)
     feats = models.request_features(trips.trip_summary(events), trips.request_events(events))
     return trips.request_day_window(feats, day)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -49,3 +49,16 @@ def has_committed_batches(spark: SparkSession, checkpoint: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Used where a plan reads the same expensive input in several branches (a
+    self-join, a summary joined back): Spark would otherwise recompute the
+    input, JSON parsing included, once per branch. It also cuts the lineage,
+    so a lost executor does not send the job back to the raw records.
+    """
+    path = new_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
