@@ -114,11 +114,16 @@ def alert_trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable alerts with their trip's city, ride type, driver, outcome and in-ride flag."""
     al = repeatable_alerts(spark, data_dir).select("event_id", "source_event_id", "trip_id", "risk_score", "source_timestamp_utc")
     facts = summary(spark, data_dir).select(
-        F.col("trip_id").alias("_tid"), "city", "ride_type", "driver_id", "final_state", "started_ts", "completed_ts"
+        F.lit(True).alias("_real"), F.col("trip_id").alias("_k"), "city", "ride_type", "driver_id", "final_state",
+        "started_ts", "completed_ts",
     )
-    # The placeholder trip id is not a trip: its alerts keep null trip columns.
-    real_trip = al["trip_id"] != PLACEHOLDER_TRIP_ID
-    joined = al.join(facts, (al["trip_id"] == facts["_tid"]) & real_trip, "left")
+    # Alerts that cannot match a trip (null or placeholder trip id, about a tenth
+    # of all) join on their own alert id instead, so they do not share one key.
+    real = F.col("trip_id").isNotNull() & (F.col("trip_id") != PLACEHOLDER_TRIP_ID)
+    keyed = al.withColumns(
+        {"_real": real, "_k": F.when(real, F.col("trip_id")).otherwise(F.col("event_id"))}
+    )
+    joined = keyed.join(facts, ["_real", "_k"], "left")
     t = parse_event_time(F.col("source_timestamp_utc"))
     in_ride = (
         F.when(t.between(F.col("started_ts"), F.col("completed_ts")), F.lit(True))
