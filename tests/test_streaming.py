@@ -279,3 +279,36 @@ def test_lake_rerun_replaces_only_its_dates(spark):
     only_e2 = rows_of(read_topic_table(spark, folder)).where(F.col("event_id") == "e2")
     write_replacing_partitions(only_e2, path, "event_date")
     assert sorted((r.event_id, str(r.event_date)) for r in spark.read.parquet(path).collect()) == first
+
+
+def test_replayed_batch_after_crash_leaves_keyed_table_unchanged(spark):
+    from ridestream.functions.records import parse_geolocation
+    from ridestream.functions.schemas import GEO_EVENTS_COLUMNS
+
+    landing, ck = new_folder(spark, "landing"), new_folder(spark, "ck")
+    log = BatchLog(new_folder(spark, "log"))
+    docs = geo_docs(6) + [geo_docs(1)[0]]  # e0 delivered twice
+    land(spark, landing, docs)
+    state = {"crash": True}
+
+    def write(batch, batch_id):
+        log.write(batch, batch_id)
+        if state["crash"]:
+            state["crash"] = False
+            raise RuntimeError("crash after the write, before the commit")
+
+    def run():
+        rows = parse_geolocation(read_topic_folder(spark, landing).withColumns(
+            {"_ts": F.col("timestamp"), "_partition": F.col("partition"), "_offset": F.col("offset")}
+        ), keep=["_ts", "_partition", "_offset"])
+        q = rows.writeStream.foreachBatch(write).option("checkpointLocation", ck).trigger(**AVAILABLE_NOW).start()
+        q.awaitTermination()
+        return rows.schema
+
+    with pytest.raises(Exception):
+        run()
+    schema = run()
+    stored = merges.read_log(spark, log, schema)
+    assert stored.count() == 7
+    table = merges.first_per_key(stored, "event_id", ["_ts", "_partition", "_offset"], GEO_EVENTS_COLUMNS)
+    assert sorted(r.event_id for r in table.collect()) == [f"e{i}" for i in range(6)]
