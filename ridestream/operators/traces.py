@@ -1,8 +1,11 @@
 """Per-trip GPS traces: ordering, distance, speed, gaps and the trip window.
 
-All of these read clean points without the placeholder trip id (the hot key),
-ordered within a trip by event time then event id. A trip's points live in
-one window partition; a trip lasts hours at most, so that group stays small.
+All of these read clean points without the placeholder trip id (the known
+hot key), ordered within a trip by event time then event id. Predecessors
+and positions come from time-bucketed ordering (``ordering.ordered_steps``)
+and gaps from gap-wide buckets (``sessions``), so even a trip id carried by
+a large share of all points is split across tasks by time. Only the trace
+itself, one array per trip by definition, gathers a trip in one task.
 """
 
 from __future__ import annotations
