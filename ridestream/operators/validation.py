@@ -19,16 +19,26 @@ from pyspark.sql import functions as F
 
 from ridestream.functions.event_time import parse_event_time, seconds_between
 from ridestream.functions.records import is_blank, lifecycle_events, parse_geolocation, payload_keys
-from ridestream.functions.schemas import EVENT_TYPES, LIFECYCLE_EVENTS_COLUMNS
+from ridestream.functions.schemas import EVENT_TYPES, GEOLOCATION_FIELDS, LIFECYCLE_EVENTS_COLUMNS
 from ridestream.functions.text import clean_city, clean_label
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 
-def _payload_checks(value: Column) -> list[tuple[Column, str]]:
+def _payload_checks(value: Column, fields: list[str]) -> list[tuple[Column, str]]:
+    """Empty payloads, then payloads that are not a well-formed JSON object.
+
+    A payload that yielded any parsed field is a well-formed object, so the
+    second tokenization (``json_object_keys``) runs only for records whose
+    fields all came out null: malformed text, ``{}``, or foreign field names.
+    """
+    any_field = F.lit(False)
+    for name in fields:
+        any_field = any_field | F.col(name).isNotNull()
+    not_object = F.when(any_field, F.lit(False)).otherwise(payload_keys(value).isNull())
     return [
         (value.isNull() | (F.length(value) == 0), "no_payload"),
-        (payload_keys(value).isNull(), "bad_json"),
+        (not_object, "bad_json"),
     ]
 
 
@@ -52,7 +62,7 @@ def geo_prechecks(records: DataFrame) -> DataFrame:
         | ~lon.between(-180.0, 180.0)
         | ((lat == 0.0) & (lon == 0.0))
     )
-    checks = _payload_checks(F.col("value")) + [
+    checks = _payload_checks(F.col("value"), GEOLOCATION_FIELDS) + [
         (is_blank(F.col("event_id")), "missing_id"),
         (is_blank(F.col("trip_id")), "missing_trip"),
         (F.col("event_ts").isNull(), "bad_time"),
@@ -66,7 +76,7 @@ def lifecycle_prechecks(records: DataFrame) -> DataFrame:
     parsed = lifecycle_events(records, keep=RECORD_COLUMNS).withColumn(
         "event_ts", parse_event_time(F.col("timestamp_utc"))
     )
-    checks = _payload_checks(F.col("value")) + [
+    checks = _payload_checks(F.col("value"), LIFECYCLE_EVENTS_COLUMNS) + [
         (is_blank(F.col("event_id")), "missing_id"),
         (is_blank(F.col("trip_id")), "missing_trip"),
         (~F.coalesce(clean_label(F.col("event_type")).isin(EVENT_TYPES), F.lit(False)), "bad_type"),
