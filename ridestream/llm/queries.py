@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridestream.llm.decontamination import benchmark_overlaps
+from ridestream.llm.jaccard_join import jaccard_groups
+from ridestream.llm.language_id import fit_language_network, identify_languages, share_of_documents
+from ridestream.llm.line_dedup import drop_boilerplate
+from ridestream.llm.packing import pack_documents
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +19,28 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages found in the documents."""
     return benchmark_overlaps(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 3-word shingles agree to 90%."""
+    return jaccard_groups(spark, _table(spark, data_dir, "documents"), n=3, percent=90)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of them."""
+    held_out = share_of_documents(F.col("doc_id"), 4, 2)
+    documents = _table(spark, data_dir, "documents")
+    network = fit_language_network(documents.where(~held_out).select("text", "lang"))
+    found = identify_languages(spark, documents.select("doc_id", "text"), network)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
+    packed = pack_documents(spark, _table(spark, data_dir, "documents"), capacity=1024, end_id=2)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines that their source repeats on over a tenth of its pages."""
+    return drop_boilerplate(spark, _table(spark, data_dir, "documents")).select("doc_id", "text", "lines", "lines_dropped")
