@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from ridestream.llm.decontamination import benchmark_overlaps
 from ridestream.llm.jaccard_join import jaccard_groups
 from ridestream.llm.language_id import fit_language_network, identify_languages, share_of_documents
+from ridestream.llm.language_model import score_texts
 from ridestream.llm.line_dedup import drop_boilerplate
 from ridestream.llm.packing import pack_documents
+from ridestream.llm.suffix_dedup import repeated_passages
+from ridestream.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +47,24 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that their source repeats on over a tenth of its pages."""
     return drop_boilerplate(spark, _table(spark, data_dir, "documents")).select("doc_id", "text", "lines", "lines_dropped")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a bigram model learnt from six sevenths of them."""
+    held_out = share_of_documents(F.col("doc_id"), 7, 2)
+    scored = score_texts(spark, _table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that stand in several documents."""
+    return repeated_passages(spark, _table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels."""
+    held_out = share_of_documents(F.col("doc_id"), 5, 0)
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(documents, _table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(spark, documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -69,10 +69,17 @@ class Words:
         self.begins = np.cumsum(lengths) - lengths
         self.place = np.arange(len(self.letters)) - np.repeat(self.begins, lengths)
         if len(lengths):
-            values = _CODES[self.letters] * _powers(int(lengths.max()))[self.place]
-            self.hashes = mix(np.add.reduceat(values, self.begins))
+            self.values = _CODES[self.letters] * _powers(int(lengths.max()))[self.place]
+            self.hashes = mix(np.add.reduceat(self.values, self.begins))
         else:
-            self.hashes = np.empty(0, np.uint64)
+            self.values = self.hashes = np.empty(0, np.uint64)
+
+    def starts_with(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the first ``n`` bytes of the words that are longer, and which words these are."""
+        longer = np.flatnonzero(self.ends - self.starts > n)
+        if not len(longer):
+            return np.empty(0, np.uint64), longer
+        return mix(self.values[self.begins[longer, None] + np.arange(n)].sum(1, dtype=np.uint64) + np.uint64(n)), longer
 
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -92,13 +99,13 @@ def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows so that each part holds about ``PIECE_BYTES`` of text."""
+def pieces(batch: pa.RecordBatch, column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows so that each part holds about ``size`` bytes of text."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < batch.num_rows:
         done = sizes[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(sizes, done + PIECE_BYTES, "right")))
+        to = max(at + 1, int(np.searchsorted(sizes, done + size, "right")))
         yield batch.slice(at, to - at)
         at = to
 
