@@ -9,7 +9,9 @@ from ridestream.llm.decontamination import benchmark_overlaps
 from ridestream.llm.jaccard_join import jaccard_groups
 from ridestream.llm.language_id import fit_language_network, identify_languages, share_of_documents
 from ridestream.llm.language_model import score_texts
+from ridestream.llm.license_scan import count_words, phrase_places, scan_licenses
 from ridestream.llm.line_dedup import drop_boilerplate
+from ridestream.llm.nn_descent import near_duplicate_vectors
 from ridestream.llm.packing import pack_documents
 from ridestream.llm.suffix_dedup import repeated_passages
 from ridestream.llm.toxicity import fit_toxicity, score_toxicity
@@ -68,3 +70,34 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity(documents, _table(spark, data_dir, "labels").where(~held_out))
     scored = score_toxicity(spark, documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+#: Phrases that are always reported, with their labels.
+LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+#: How sure a match of each priority is, from identifiers to single phrases.
+CERTAINTY = (1.0, 0.95, 0.9, 0.7, 0.5)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named in every document, and where the best-known phrases stand."""
+    scanned = scan_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    words, labels = F.col("words"), F.transform("matches", lambda m: m["label"])
+    base = F.array_compact(F.array(*(F.when(F.contains(words, F.lit(f" {p} ")), F.lit(label)) for p, label in LICENSE_PHRASES.items())))
+    n_base, first_word, last_word = phrase_places(words, list(LICENSE_PHRASES))
+    sure = F.array_max(F.transform("matches", lambda m: F.element_at(F.array(*map(F.lit, CERTAINTY)), m["priority"] + 1)))
+    return scanned.select(
+        "doc_id",
+        count_words(words).alias("n_words"),
+        n_base.alias("n_base"),
+        first_word.alias("first_word"),
+        last_word.alias("last_word"),
+        F.array_join(F.array_sort(base), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, labels)), ",").alias("labels"),
+        F.coalesce(sure, F.when(F.size(base) > 0, CERTAINTY[-1]), F.lit(0.0)).alias("score"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more; the first of each group is kept."""
+    found = near_duplicate_vectors(spark, _table(spark, data_dir, "embeddings"), similarity=0.9)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
