@@ -159,21 +159,19 @@ def _predict(network):
     return run
 
 
-def fit_language_network(labelled: DataFrame, *, per_language: int = 1500, steps: int = 300) -> LanguageNetwork:
+def fit_language_network(labelled: DataFrame, *, per_language: int = 1000, steps: int = 300) -> LanguageNetwork:
     """Train on ``text, lang`` rows, at most ``per_language`` of each language, one random stretch of each.
 
-    Rows with a null text or language are left out. Without any, the network
+    Up to a thousand, Spark drops the others before it shuffles. Rows with a
+    null text or language are left out. Without any, the network
     calls every text undetermined.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     middle = F.greatest(F.lit(1), F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - STRETCH, F.lit(1))).cast("int"))
-    sample: pd.DataFrame = (
-        labelled.where("text is not null and lang is not null")
-        .select("lang", F.row_number().over(order).alias("n"), F.substr("text", middle, F.lit(STRETCH)).alias("text"))
-        .where(F.col("n") <= per_language)
-        .toPandas()
-        .sort_values(["lang", "n"])
+    stretches = labelled.where("text is not null and lang is not null").select(
+        "lang", F.xxhash64("text").alias("order"), F.substr("text", middle, F.lit(STRETCH)).alias("text")
     )
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
+    sample: pd.DataFrame = stretches.withColumn("n", rank).where(F.col("n") <= per_language).toPandas().sort_values(["lang", "n"])
     if sample.empty:
         return LanguageNetwork([UNDETERMINED])
     languages = sorted(sample["lang"].unique())

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ridestream.sources.storage import materialize
 
 #: Words whose tokens a task remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 #: Pieces of unfinished sequences that one task of the second round packs.
 PIECES_PER_TASK = 200_000
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -127,17 +127,17 @@ def train_toxicity(texts: list[str], toxic: np.ndarray, *, share: float | None =
 def fit_toxicity(documents: DataFrame, labels: DataFrame, *, per_label: int = 2500) -> ToxicityModel:
     """Train on ``documents`` (``doc_id, text``) that ``labels`` (``doc_id, toxic``) marks 0 or 1.
 
-    At most ``per_label`` texts of each label are used, chosen by a hash of
-    their id, and of these the ones up to ``LONGEST_SAMPLE`` characters.
+    About ``per_label`` texts of each label are used, chosen by a hash of their
+    id, and of these the ones up to ``LONGEST_SAMPLE`` characters.
     Null labels and texts are left out.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label).drop("n")
+    toxic, clean = known.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    wanted = F.when(F.col("toxic") == 1, per_label / max(toxic, 1)).otherwise(per_label / max(clean, 1))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < wanted * 1_000_000)
     texts = documents.select("doc_id", "text").where(F.length("text") <= LONGEST_SAMPLE)
     sample = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"])
-    share = known.agg(F.avg("toxic")).first()[0]
-    return train_toxicity(sample["text"].tolist(), sample["toxic"].to_numpy() == 1, share=share)
+    return train_toxicity(sample["text"].tolist(), sample["toxic"].to_numpy() == 1, share=toxic / max(toxic + clean, 1))
 
 
 def score_toxicity(spark: SparkSession, documents: DataFrame, model: ToxicityModel) -> DataFrame:
