@@ -5,7 +5,8 @@ Accepted forms, after surrounding white space is removed:
 * ``YYYY-MM-DD`` then ``T`` or one space, then ``HH:MM:SS``, an optional
   fraction of 1 to 9 digits, then ``Z``, ``+HH:MM``, ``-HH:MM`` or nothing
   (meaning UTC). Digits beyond microseconds are truncated.
-* Digits only: milliseconds since 1970-01-01T00:00:00Z.
+* Digits only, however many: milliseconds since 1970-01-01T00:00:00Z; null
+  beyond what a timestamp can hold.
 
 Anything else, including impossible dates or times, gives null. The parse is
 pure Spark SQL, independent of the session time zone.
@@ -17,7 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?$"
-EPOCH_MILLIS_PATTERN = r"^\d{1,15}$"
+EPOCH_MILLIS_PATTERN = r"^\d+$"
+# The last millisecond of the year 9999, where Spark's timestamps end.
+LAST_MILLIS = 253_402_300_799_999
 
 
 def _strip(text: Column) -> Column:
@@ -40,7 +43,8 @@ def parse_event_time(text: str | Column) -> Column:
         zone,
     )
     iso = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
-    millis = F.timestamp_millis(s.try_cast("bigint"))
+    number = s.try_cast("bigint")
+    millis = F.timestamp_millis(F.when(number <= LAST_MILLIS, number))
     return (
         F.when(s.rlike(ISO_PATTERN), iso)
         .when(s.rlike(EPOCH_MILLIS_PATTERN), millis)

@@ -31,6 +31,16 @@ def payload_keys(value: str | Column = "value") -> Column:
     return F.json_object_keys(payload_text(value))
 
 
+def is_json_object(value: str | Column = "value") -> Column:
+    """Whether the payload is one well-formed JSON object with nothing but white space around it.
+
+    Put into an array before a number, such a payload makes an array of two;
+    text after the object breaks the array or adds to it.
+    """
+    text = payload_text(value)
+    return text.rlike(r"^\s*\{") & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+
+
 def decode_envelope(records: DataFrame, keep_kafka_ts: bool = True) -> DataFrame:
     """Payload as text in ``json_str``, plus the broker time as ``kafka_ts``."""
     cols = [payload_text("value").alias("json_str")]

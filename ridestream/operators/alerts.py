@@ -24,10 +24,10 @@ ALERT_SCHEMA_VERSION = "1.0"
 
 
 def check_threshold(threshold: float) -> float:
-    """Reject a NaN or infinite threshold; values <= 0 keep nothing and >= 1 keep everything."""
+    """Reject a NaN threshold; values <= 0 keep nothing and >= 1 keep everything, infinity included."""
     value = float(threshold)
-    if math.isnan(value) or math.isinf(value):
-        raise ValueError(f"risk threshold must be a finite number, got {threshold!r}")
+    if math.isnan(value):
+        raise ValueError(f"risk threshold must be a number, got {threshold!r}")
     return value
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridestream.functions.records import payload_keys, payload_text
+from ridestream.functions.records import parsed_once, payload_keys, payload_text
 from ridestream.functions.schemas import GEOLOCATION_FIELDS, LIFECYCLE_FIELDS
 
 
@@ -23,15 +23,11 @@ def schema_version_drift(records: DataFrame, fixed_fields: list[str]) -> DataFra
     ).where(F.col("keys").isNotNull())
     extra = F.array_except("keys", F.array(*[F.lit(f) for f in fixed_fields]))
     per_record = keyed.select("topic", F.col("_p.schema_version").alias("schema_version"), extra.alias("extra"))
-    # One aggregate: the set of distinct extra-field combinations per group stays small.
-    agg = per_record.groupBy("topic", "schema_version").agg(
-        F.count(F.lit(1)).alias("records"), F.collect_set("extra").alias("_combos")
-    )
-    return agg.select(
-        "topic",
-        "schema_version",
-        "records",
-        F.array_sort(F.array_distinct(F.flatten("_combos"))).alias("extra_fields"),
+    # A null field stands for the record itself; each field name reaches the second aggregate once.
+    fields = per_record.select("topic", "schema_version", F.explode(F.concat(F.array(F.lit(None).cast("string")), "extra")).alias("field"))
+    counts = fields.groupBy("topic", "schema_version", "field").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("topic", "schema_version").agg(
+        F.max(F.when(F.col("field").isNull(), F.col("n"))).alias("records"), F.array_sort(F.collect_list("field")).alias("extra_fields")
     )
 
 
@@ -45,11 +41,14 @@ def lifecycle_schema_fields() -> list[str]:
 
 def duplicate_deliveries(records: DataFrame) -> DataFrame:
     """Event ids delivered more than once on a topic, with copies, payload variants and time span."""
-    ids = records.select(
-        "topic",
-        F.from_json(payload_text("value"), "event_id string")["event_id"].alias("event_id"),
-        F.sha2("value", 256).alias("_digest"),
-        "timestamp",
+    ids = parsed_once(
+        records,
+        [
+            F.col("topic"),
+            F.from_json(payload_text("value"), "event_id string")["event_id"].alias("event_id"),
+            F.sha2("value", 256).alias("_digest"),
+            F.col("timestamp"),
+        ],
     ).where(F.col("event_id").isNotNull())
     agg = ids.groupBy("topic", "event_id").agg(
         F.count(F.lit(1)).alias("copies"),

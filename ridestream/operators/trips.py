@@ -260,27 +260,28 @@ def stale_open_trips(clean_events: DataFrame, summary: DataFrame, idle_hours: fl
 def active_trips_per_minute(clean_events: DataFrame, summary: DataFrame) -> DataFrame:
     """Rides in progress per city and UTC minute (started <= minute < end).
 
-    Each ride expands to the minutes it spans, which bounds the expansion by
-    ride length; open rides end at the newest event time seen.
+    A ride counts +1 in its first minute and -1 in the minute after its last,
+    and a running sum per city gives the rides between changes. Only minutes
+    from one change to the next are filled in, so the rows that are made
+    follow the result, not the length of rides; open rides end at the newest
+    event time seen.
     """
     newest = latest_event_time(clean_events)
     started = summary.where(F.col("started_ts").isNotNull())
     end = F.coalesce(F.col("completed_ts"), F.col("cancelled_ts"), newest)
-    first_minute = F.date_trunc("minute", F.col("started_ts"))
-    first_minute = F.when(first_minute < F.col("started_ts"), first_minute + F.expr("INTERVAL 1 MINUTE")).otherwise(
-        first_minute
-    )
-    end_minute = F.date_trunc("minute", end)
-    last_minute = F.when(end_minute < end, end_minute).otherwise(end_minute - F.expr("INTERVAL 1 MINUTE"))
-    spans = started.select(
-        "city",
-        F.when(
-            first_minute <= last_minute,
-            F.sequence(first_minute, last_minute, F.expr("INTERVAL 1 MINUTE")),
-        ).alias("minutes"),
-    )
-    minutes = spans.select("city", F.explode("minutes").alias("minute"))
-    return minutes.groupBy("city", "minute").agg(F.count(F.lit(1)).alias("active_trips"))
+    minute = F.expr("INTERVAL 1 MINUTE")
+
+    def next_minute(time: Column) -> Column:
+        whole = F.date_trunc("minute", time)
+        return F.when(whole < time, whole + minute).otherwise(whole)
+
+    spans = started.select("city", next_minute(F.col("started_ts")).alias("first"), next_minute(end).alias("after")).where("first < after")
+    change = F.explode(F.array(F.struct(F.col("first").alias("minute"), F.lit(1).alias("rides")), F.struct(F.col("after").alias("minute"), F.lit(-1).alias("rides"))))
+    changes = spans.select("city", change.alias("c")).groupBy("city", F.col("c.minute").alias("minute")).agg(F.sum("c.rides").alias("rides"))
+    in_order = Window.partitionBy("city").orderBy("minute")
+    levels = changes.select("city", "minute", F.sum("rides").over(in_order).alias("active_trips"), F.lead("minute").over(in_order).alias("until"))
+    filled = F.explode(F.sequence(F.col("minute"), F.col("until") - minute, minute)).alias("minute")
+    return levels.where("active_trips > 0").select("city", filled, "active_trips")
 
 
 def route_detour_ratio(distances: DataFrame, requests: DataFrame) -> DataFrame:

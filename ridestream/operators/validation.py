@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestream.functions.event_time import parse_event_time, seconds_between
-from ridestream.functions.records import is_blank, lifecycle_events, parse_geolocation, payload_keys
+from ridestream.functions.records import is_blank, is_json_object, lifecycle_events, parse_geolocation, parsed_once, payload_text
 from ridestream.functions.schemas import EVENT_TYPES, LIFECYCLE_EVENTS_COLUMNS
 from ridestream.functions.text import clean_city, clean_label
 
@@ -28,7 +28,7 @@ RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 def _payload_checks(value: Column) -> list[tuple[Column, str]]:
     return [
         (value.isNull() | (F.length(value) == 0), "no_payload"),
-        (payload_keys(value).isNull(), "bad_json"),
+        (~is_json_object(value), "bad_json"),
     ]
 
 
@@ -195,12 +195,9 @@ def clean_lifecycle_events(records: DataFrame) -> DataFrame:
 
 def event_times(records: DataFrame) -> DataFrame:
     """Per record: the parsed event time and how many seconds after it the broker received it."""
-    parsed = records.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        F.from_json(F.col("value").cast("string"), "timestamp_utc string").alias("_p"),
+    parsed = parsed_once(
+        records,
+        [*map(F.col, ("topic", "partition", "offset", "timestamp")), F.from_json(payload_text("value"), "timestamp_utc string").alias("_p")],
     )
     return parsed.select(
         "topic",

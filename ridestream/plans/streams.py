@@ -10,6 +10,8 @@ with a processing-time trigger (``ridestream.streaming.flows.run_app``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +27,9 @@ from ridestream.functions.schemas import (
     ZONE_ALERT_SCHEMA,
 )
 from ridestream.operators import alerts, geofence, validation
+from ridestream.operators.feeds import partition_throughput
 from ridestream.plans import tables
+from ridestream.sources.keyed import KeyedTable
 from ridestream.sources.lake import BatchLog, ParquetTable
 from ridestream.sources.storage import new_folder, path_exists
 from ridestream.sources.topics import (
@@ -49,6 +53,7 @@ from ridestream.streaming.flows import (
     start_app,
     supervise,
 )
+from ridestream.streaming.stale_trips import newest_reports, stale_trip_reports
 
 
 GEO_EVENTS_SCHEMA = T.StructType(
@@ -231,39 +236,41 @@ def _with_position(df: DataFrame) -> DataFrame:
     return df.withColumns({"_ts": F.col("timestamp"), "_partition": F.col("partition"), "_offset": F.col("offset")})
 
 
-def _merge_run(spark: SparkSession, rows: DataFrame, name: str, key: str | None = None) -> tuple[BatchLog, T.StructType]:
-    log = BatchLog(new_folder(spark, name))
-    quarantine = BatchLog(log.path + "-quarantine") if key else None
-    writer = merges.batch_log_writer(log, quarantine, key)
-    _run(rows.writeStream.foreachBatch(writer).option("checkpointLocation", new_folder(spark, f"ckpt-{name}")).trigger(**AVAILABLE_NOW).start())
-    return log, rows.schema
+def _upserted(spark: SparkSession, rows: DataFrame, name: str, keys: list[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stream rows into a keyed table and read it; rows without a key go to a quarantine folder."""
+    table = KeyedTable(new_folder(spark, name), keys, reduce)
+    quarantine = BatchLog(f"{table.path}-quarantine")
+    keyed = F.col(keys[0]).isNotNull()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch.where(keyed), batch_id)
+        quarantine.write(batch.where(~keyed), batch_id)
+
+    _run(rows.writeStream.foreachBatch(write).option("checkpointLocation", new_folder(spark, f"ckpt-{name}")).trigger(**AVAILABLE_NOW).start())
+    return table.read(spark, rows.schema)
+
+
+def _first_arrivals(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    return _upserted(spark, rows, name, ["event_id"], lambda r: merges.first_per_key(r, "event_id", _POSITION, rows.columns))
 
 
 def geo_archive_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """GPS archive keyed by event id: the earliest arrival of each event, whatever the replays."""
-    src = topic_stream(spark, data_dir, "geo_records")
-    rows = parse_geolocation(_with_position(src), keep=_POSITION)
-    log, schema = _merge_run(spark, rows, "geo-archive-merge", key="event_id")
-    stored = merges.read_log(spark, log, schema)
-    return merges.first_per_key(stored, "event_id", _POSITION, GEO_EVENTS_COLUMNS)
+    rows = parse_geolocation(_with_position(topic_stream(spark, data_dir, "geo_records")), keep=_POSITION)
+    return _first_arrivals(spark, rows, "geo-archive-merge").select(*GEO_EVENTS_COLUMNS)
 
 
 def lifecycle_archive_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifecycle archive keyed by event id: the earliest arrival of each event."""
-    src = topic_stream(spark, data_dir, "lifecycle_records")
-    rows = lifecycle_events(_with_position(src), keep=_POSITION)
-    log, schema = _merge_run(spark, rows, "lifecycle-archive-merge", key="event_id")
-    stored = merges.read_log(spark, log, schema)
-    return merges.first_per_key(stored, "event_id", _POSITION, LIFECYCLE_EVENTS_COLUMNS)
+    rows = lifecycle_events(_with_position(topic_stream(spark, data_dir, "lifecycle_records")), keep=_POSITION)
+    return _first_arrivals(spark, rows, "lifecycle-archive-merge").select(*LIFECYCLE_EVENTS_COLUMNS)
 
 
 def trip_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state per trip, merged from the clean lifecycle stream."""
     src = topic_stream(spark, data_dir, "lifecycle_records")
     clean = validation.clean_lifecycle_from(validation.lifecycle_prechecks(src), passed_only=True)
-    rows = clean.select("trip_id", "event_id", "event_type", "status", "driver_id", "event_ts")
-    log, schema = _merge_run(spark, rows, "trip-state")
-    return merges.trip_state(merges.read_log(spark, log, schema))
+    return merges.trip_state(_upserted(spark, merges.trip_state_rows(clean), "trip-state", ["trip_id"], merges.merge_trip_state))
 
 
 def driver_latest_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,11 +278,8 @@ def driver_latest_location(spark: SparkSession, data_dir: str) -> DataFrame:
     src = topic_stream(spark, data_dir, "geo_records")
     clean = validation.clean_points_from(validation.geo_prechecks(src), passed_only=True)
     rows = clean.where(F.col("driver_id").isNotNull()).select("driver_id", "event_id", "event_ts", "lat", "lon", "trip_id", "status")
-    log, schema = _merge_run(spark, rows, "driver-latest")
-    stored = merges.read_log(spark, log, schema)
-    return merges.latest_per_key(
-        stored, "driver_id", F.struct("event_ts", "event_id"), ["driver_id", "event_ts", "lat", "lon", "trip_id", "status"]
-    )
+    latest = lambda r: merges.latest_per_key(r, "driver_id", F.struct("event_ts", "event_id"), rows.columns)
+    return _upserted(spark, rows, "driver-latest", ["driver_id"], latest).drop("event_id")
 
 
 # ---- geofence alerts ---------------------------------------------------------------------
@@ -287,13 +291,17 @@ def geofence_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     src = topic_stream(spark, data_dir, "geo_records")
     points = validation.clean_points_from(validation.geo_prechecks(src), passed_only=True, extra=("timestamp_utc",))
     log = BatchLog(new_folder(spark, "topic-zone-alert"))
+    published = KeyedTable(new_folder(spark, "alerted-events"), ["source_event_id"], lambda r: r.distinct())
+    published_schema = T.StructType([T.StructField("source_event_id", T.StringType())])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        hits = geofence.geofence_hits(batch, registry, keep=("timestamp_utc", "user_id"))
-        keyed = geofence.zone_alerts(hits).select(
-            "key", F.to_json(F.struct(*[F.col(c) for c in ZONE_ALERT_FIELDS])).alias("value")
-        )
-        log.write(keyed, batch_id)
+        hits = geofence.geofence_hits(batch.dropDuplicates(["event_id"]), registry, keep=("timestamp_utc", "user_id"))
+        # A point that was sent again in a later batch has had its alert.
+        new = geofence.zone_alerts(hits).join(published.read(spark, published_schema, batch_id), "source_event_id", "left_anti")
+        log.write(new.select("key", F.to_json(F.struct(*map(F.col, ZONE_ALERT_FIELDS))).alias("value"), "source_event_id"), batch_id)
+        written = f"{log.path}/batch_id={batch_id}"
+        if path_exists(spark, written):
+            published.merge(spark.read.parquet(written).select("source_event_id"), batch_id)
 
     _run(points.writeStream.foreachBatch(publish).option("checkpointLocation", new_folder(spark, "ckpt-zone-alerts")).trigger(**AVAILABLE_NOW).start())
     stored = merges.read_log(spark, log, T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())]))
@@ -332,18 +340,16 @@ def points_per_minute_windowed(spark: SparkSession, data_dir: str, watermark: st
     return final.select("window_start", "window_end", "status", "points", "drivers")
 
 
-def partition_throughput_per_minute(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
+def partition_throughput_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, bytes, bad records and worst lateness per topic partition and broker minute, from both streams."""
     cols = ["topic", "partition", "timestamp", "value", "failure", "event_ts"]
     geo = validation.geo_prechecks(topic_stream(spark, data_dir, "geo_records")).select(*cols)
     life = validation.lifecycle_prechecks(topic_stream(spark, data_dir, "lifecycle_records")).select(*cols)
-    path = _run_update_mode(spark, windows.feed_throughput(geo.unionByName(life), watermark), "partition-throughput")
+    log = BatchLog(new_folder(spark, "partition-throughput"))
+    rows = geo.unionByName(life).writeStream.foreachBatch(lambda batch, batch_id: log.write(partition_throughput(batch), batch_id))
+    _run(rows.option("checkpointLocation", new_folder(spark, "ckpt-partition-throughput")).trigger(**AVAILABLE_NOW).start())
     schema = "topic string, partition int, minute timestamp, records bigint, payload_bytes bigint, bad_records bigint, max_lateness_s double"
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return windows.latest_window_values(
-        spark.read.parquet(path), ["topic", "partition", "minute"], ["records", "payload_bytes", "bad_records", "max_lateness_s"]
-    )
+    return windows.combined_throughput(merges.read_log(spark, log, T.StructType.fromDDL(schema)))
 
 
 def geo_lifecycle_stream_join(spark: SparkSession, data_dir: str, watermark: str = "6 hours") -> DataFrame:
@@ -385,22 +391,10 @@ def geo_lifecycle_stream_join(spark: SparkSession, data_dir: str, watermark: str
 
 
 def stale_open_trips(spark: SparkSession, data_dir: str, idle_hours: float = 2.0) -> DataFrame:
-    """Open trips idle for ``idle_hours`` of event time, each reported once by a timed-out state."""
-    from ridestream.streaming.stale_trips import OUTPUT_SCHEMA, stale_trip_reports
-
+    """Open trips idle for ``idle_hours`` of event time, each reported when it becomes stale."""
     src = topic_stream(spark, data_dir, "lifecycle_records")
     clean = validation.clean_lifecycle_from(validation.lifecycle_prechecks(src), passed_only=True)
-    out = new_folder(spark, "stale-trips")
-    query = (
-        stale_trip_reports(clean, idle_hours)
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", new_folder(spark, "ckpt-stale"))
-        .outputMode("append")
-        .trigger(**AVAILABLE_NOW)
-        .start()
-    )
-    _run(query)
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], OUTPUT_SCHEMA).withColumn("events", F.col("events").cast("bigint"))
-    return spark.read.parquet(out).select("trip_id", "last_event_type", "last_event_ts", F.col("events").cast("bigint"))
+    table = KeyedTable(new_folder(spark, "stale-trips"), ["trip_id"], newest_reports)
+    reports = stale_trip_reports(clean, idle_hours)
+    _run(reports.writeStream.foreachBatch(table.merge).option("checkpointLocation", new_folder(spark, "ckpt-stale")).outputMode("append").trigger(**AVAILABLE_NOW).start())
+    return table.read(spark, reports.schema).where("stale").select("trip_id", "last_event_type", "last_event_ts", "events")

@@ -35,14 +35,29 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; empty if there is no such folder."""
+    fs, hpath = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling code wrote earlier in this run."""
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)
+
+
 def has_committed_batches(spark: SparkSession, checkpoint: str) -> bool:
     """Whether a streaming checkpoint already holds committed offsets."""
     jvm = spark.sparkContext._jvm
@@ -57,8 +72,11 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     Used where a plan reads the same expensive input in several branches (a
     self-join, a summary joined back): Spark would otherwise recompute the
     input, JSON parsing included, once per branch. It also cuts the lineage,
-    so a lost executor does not send the job back to the raw records.
+    so a lost executor does not send the job back to the raw records. The copy
+    is removed when the application ends, since results may read it until then.
     """
     path = new_folder(spark, name)
     df.write.parquet(path)
+    fs, hpath = _file_system(spark, path)
+    fs.deleteOnExit(hpath)
     return spark.read.parquet(path)

@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridestream.functions.event_time import seconds_between
-
 
 def point_counts(clean_points: DataFrame, watermark: str = "10 minutes") -> DataFrame:
     """Points and distinct drivers per one-minute event-time window and status."""
@@ -31,22 +29,10 @@ def point_counts(clean_points: DataFrame, watermark: str = "10 minutes") -> Data
     )
 
 
-def feed_throughput(checked: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """Per topic partition and broker minute: records, bytes, bad records, worst lateness.
-
-    ``checked`` carries ``failure`` and ``event_ts`` (record prechecks); broker
-    time only moves forward within a partition, so a short watermark suffices.
-    """
-    rows = checked.withWatermark("timestamp", watermark)
-    counts = rows.groupBy("topic", "partition", F.window("timestamp", "1 minute")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("bigint").alias("payload_bytes"),
-        F.count(F.when(F.col("failure").isNotNull(), 1)).alias("bad_records"),
-        F.max(seconds_between(F.col("timestamp"), F.col("event_ts"))).alias("max_lateness_s"),
-    )
-    return counts.select(
-        "topic", "partition", F.col("window.start").alias("minute"), "records", "payload_bytes", "bad_records", "max_lateness_s"
-    )
+def combined_throughput(stored: DataFrame) -> DataFrame:
+    """Final feed throughput from the partial sums of each micro-batch, however late a partition was."""
+    sums = [F.sum(c).alias(c) for c in ("records", "payload_bytes", "bad_records")]
+    return stored.groupBy("topic", "partition", "minute").agg(*sums, F.max("max_lateness_s").alias("max_lateness_s"))
 
 
 def latest_window_values(stored: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

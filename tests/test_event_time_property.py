@@ -61,3 +61,9 @@ def test_parse_matches_plain_python(spark):
     df = spark.createDataFrame([(t,) for t in texts], "s string").select("s", parse_event_time(F.col("s")).alias("t"))
     for r in df.collect():
         assert r.t == expected(r.s), r.s
+
+
+def test_long_epoch_text(spark):
+    texts = {"0001772409600000": 1772409600000, "1772409600000": 1772409600000, "9" * 18: None, "9" * 40: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.unix_millis(parse_event_time("t")).alias("ms")).collect()
+    assert {r.t: r.ms for r in rows} == texts

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from helpers import gps, lifecycle, record, records_df
 from ridestream.operators.alerts import decode_alert
+from ridestream.operators import validation as V
 from ridestream.sources.jdbc import JdbcTable, append_nonempty
+from ridestream.sources.keyed import KeyedTable
 from ridestream.sources.lake import BatchLog, ParquetTable
-from ridestream.sources.storage import new_folder, path_exists
+from ridestream.sources.storage import list_folder, new_folder, path_exists
 from ridestream.sources.topics import from_starting_offsets, land_records, read_topic_folder, read_topic_table
 from ridestream.streaming import merges
+from ridestream.streaming.stale_trips import newest_reports, stale_trip_reports
 from ridestream.streaming.flows import (
     AVAILABLE_NOW,
     FlowSet,
@@ -184,48 +187,70 @@ def test_batch_log_replay_is_idempotent(spark):
     assert firsts.count() == 2
 
 
-def test_stale_trips_reported_once_when_they_become_stale(spark):
-    from ridestream.operators import validation as V
-    from ridestream.streaming.stale_trips import stale_trip_reports
-
-    landing, ck, out = new_folder(spark, "landing"), new_folder(spark, "ck"), new_folder(spark, "out")
-
-    def land_lc(docs, start):
-        rows = [record(d, offset=start + i, seconds=start + i, topic="topic.lifecycle") for i, d in enumerate(docs)]
-        land_records(records_df(spark, rows), landing)
-
-    def run():
-        clean = V.clean_lifecycle_from(V.lifecycle_prechecks(read_topic_folder(spark, landing)), passed_only=True)
-        q = (
-            stale_trip_reports(clean, 2.0)
-            .writeStream.format("parquet")
-            .option("path", out)
-            .option("checkpointLocation", ck)
-            .outputMode("append")
-            .trigger(**AVAILABLE_NOW)
-            .start()
-        )
-        q.awaitTermination()
-        return sorted((r.trip_id, r.last_event_type, r.events) for r in spark.read.parquet(out).collect())
-
-    land_lc(
-        [
-            lifecycle("a1", "REQUESTED", "2026-03-03T10:00:00Z", trip="A"),
-            lifecycle("b1", "REQUESTED", "2026-03-03T10:00:00Z", trip="B"),
-            lifecycle("b2", "COMPLETED", "2026-03-03T10:10:00Z", trip="B"),
-            lifecycle("c1", "ACCEPTED", "2026-03-03T13:00:00Z", trip="C"),
-        ],
-        0,
-    )
-    assert run() == [("A", "REQUESTED", 1)]
-    land_lc(
-        [
-            lifecycle("a2", "ACCEPTED", "2026-03-03T13:30:00Z", trip="A"),
-            lifecycle("d1", "REQUESTED", "2026-03-03T16:00:00Z", trip="D"),
-        ],
-        10,
-    )
-    assert run() == [("A", "REQUESTED", 1), ("C", "ACCEPTED", 1)]
+class StaleTrips:
+    """Streams landed lifecycle documents run by run into the table of stale trips."""
+
+    def __init__(self, spark):
+        self.spark, self.landing, self.ck, self.landed = spark, new_folder(spark, "landing"), new_folder(spark, "ck"), 0
+        self.table = KeyedTable(new_folder(spark, "stale"), ["trip_id"], newest_reports)
+
+    def run(self, *docs):
+        rows = [record(d, offset=self.landed + i, seconds=self.landed + i, topic="topic.lifecycle") for i, d in enumerate(docs)]
+        self.landed += len(docs)
+        land_records(records_df(self.spark, rows), self.landing)
+        clean = V.clean_lifecycle_from(V.lifecycle_prechecks(read_topic_folder(self.spark, self.landing)), passed_only=True)
+        reports = stale_trip_reports(clean, 2.0)
+        reports.writeStream.foreachBatch(self.table.merge).option("checkpointLocation", self.ck).trigger(**AVAILABLE_NOW).start().awaitTermination()
+        return sorted((r.trip_id, r.last_event_type, r.events) for r in self.table.read(self.spark, reports.schema).where("stale").collect())
+
+
+def test_stale_trip_loses_its_report_when_it_moves_on(spark):
+    trips = StaleTrips(spark)
+    assert trips.run(
+        lifecycle("a1", "REQUESTED", "2026-03-03T10:00:00Z", trip="A"),
+        lifecycle("b1", "REQUESTED", "2026-03-03T10:00:00Z", trip="B"),
+        lifecycle("b2", "COMPLETED", "2026-03-03T10:10:00Z", trip="B"),
+        lifecycle("c1", "ACCEPTED", "2026-03-03T13:00:00Z", trip="C"),
+    ) == [("A", "REQUESTED", 1)]
+    assert trips.run(
+        lifecycle("a2", "ACCEPTED", "2026-03-03T15:30:00Z", trip="A"),
+        lifecycle("d1", "REQUESTED", "2026-03-03T16:00:00Z", trip="D"),
+    ) == [("C", "ACCEPTED", 1)]
+
+
+def test_completion_that_comes_a_batch_late_is_not_stale(spark):
+    trips = StaleTrips(spark)
+    trips.run(lifecycle("a1", "STARTED", "2026-03-03T10:00:00Z", trip="A"), lifecycle("b1", "REQUESTED", "2026-03-03T11:30:00Z", trip="B"))
+    late = lifecycle("a2", "COMPLETED", "2026-03-03T10:20:00Z", trip="A")
+    assert trips.run(late, lifecycle("c1", "REQUESTED", "2026-03-03T13:00:00Z", trip="C")) == []
+
+
+def test_stale_trips_over_eleven_days(spark):
+    trips = StaleTrips(spark)
+    trips.run(lifecycle("a1", "REQUESTED", "2026-03-01T10:00:00Z", trip="A"), lifecycle("b1", "REQUESTED", "2026-03-12T10:00:00Z", trip="B"))
+    assert trips.run(lifecycle("b2", "CANCELLED", "2026-03-12T10:05:00Z", trip="B")) == [("A", "REQUESTED", 1)]
+
+
+def test_keyed_table_replay_and_growth(spark):
+    table = KeyedTable(new_folder(spark, "keyed"), ["k"], lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), parts=4)
+    batches = [spark.createDataFrame([(k, n) for k in range(20)], "k int, v int") for n in (3, 1, 5)]
+    for number, batch in enumerate(batches):
+        table.merge(batch, number)
+        table.merge(batch, number)
+    assert {(r.k, r.v) for r in table.read(spark, batches[0].schema).collect()} == {(k, 5) for k in range(20)}
+    assert len(list_folder(spark, f"{table.path}/version-0")) == 1  # only the marker of success is left
+    assert table.read(spark, batches[0].schema, before=2).agg(F.max("v")).first()[0] == 3
+
+
+def test_throughput_counts_a_partition_that_lags(spark):
+    from ridestream.operators.feeds import partition_throughput
+    from ridestream.streaming.windows import combined_throughput
+
+    ahead = [record(gps(f"a{i}", "2026-03-03T12:00:00Z"), offset=i, seconds=7200 + i) for i in range(3)]
+    behind = [record(gps(f"b{i}", "2026-03-03T12:00:00Z"), offset=9 + i, seconds=i) for i in range(5)]
+    parts = [partition_throughput(V.geo_prechecks(records_df(spark, rows))) for rows in (ahead, behind[:2], behind[2:])]
+    stored = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    assert sorted(r.records for r in combined_throughput(stored).collect()) == [3, 5]
 
 
 def test_append_windows_emitted_once_after_watermark(spark):
