@@ -59,7 +59,7 @@ def _cells(bits: int):
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
                 planes = np.random.default_rng(int(size)).standard_normal((size, TREES * bits))
-                sides = (_matrix(part.column("unit")) @ planes > 0).reshape(-1, TREES, bits)
+                sides = (_matrix(part.column("unit")) @ planes > 0).reshape(part.num_rows, TREES, bits)
                 codes = (sides @ (1 << np.arange(bits))) * TREES + np.arange(TREES)
                 names = codes * 65_536 + size  # vectors of different length never meet
                 yield pa.RecordBatch.from_arrays([part.column("vec_id"), pa.array(list(names.astype(np.int64)), pa.list_(pa.int64()))], ["vec_id", "cells"])
