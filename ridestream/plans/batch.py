@@ -21,6 +21,7 @@ from ridestream.operators import (
     clusters,
     drivers,
     feeds,
+    fraud,
     geofence,
     grid,
     models,
@@ -433,3 +434,9 @@ def pickup_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 5, iter
     req = clean_events(spark, data_dir).where(F.col("event_type") == "REQUESTED")
     origins = req.select("city", F.col("origin_lat").alias("lat"), F.col("origin_lon").alias("lon"), "event_id")
     return clusters.pickup_hotspots(origins, k, iterations)
+
+
+def payment_fraud_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments checked against their driver's GPS points; one without a place or a driver is flagged."""
+    payments = spark.read.parquet(f"{data_dir}/payments.parquet").dropDuplicates(["payment_id"])
+    return fraud.payments_off_route(payments.replace(float("nan"), None, ["lat", "lon"]), clean_points(spark, data_dir))

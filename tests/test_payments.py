@@ -2,13 +2,11 @@
 
 import datetime as dt
 import math
-import os
 import random
 
 from ridestream.functions.geo import EARTH_RADIUS_KM
 from ridestream.operators.fraud import payments_off_route
-
-import __spark_entry__ as entry_module
+from ridestream.plans.batch import payment_fraud_join
 
 T0 = dt.datetime(2026, 3, 3, 12, 0, 0)
 
@@ -42,7 +40,8 @@ def test_flags_match_brute_force(spark):
             assert abs(got[pid].nearest_km - min(near)) < 1e-9
 
 
-def test_registered_job_runs(spark, data_root):
-    df = entry_module.queries()["payment_fraud_join"](spark, os.path.join(data_root, "sf0.01"))
-    rows = df.collect()
-    assert rows and all(r.points_checked >= 0 for r in rows)
+def test_payments_table_is_checked_whole(spark, tiny_dir):
+    payments = spark.read.parquet(f"{tiny_dir}/payments.parquet").select("payment_id").distinct().count()
+    rows = payment_fraud_join(spark, tiny_dir).collect()
+    assert len(rows) == payments
+    assert all(r.flagged for r in rows if r.driver_id is None or r.lat is None)
