@@ -162,16 +162,20 @@ def _predict(network):
 def fit_language_network(labelled: DataFrame, *, per_language: int = 1000, steps: int = 300) -> LanguageNetwork:
     """Train on ``text, lang`` rows, at most ``per_language`` of each language, one random stretch of each.
 
-    Up to a thousand, Spark drops the others before it shuffles. Rows with a
-    null text or language are left out. Without any, the network
-    calls every text undetermined.
+    Copies of a text count once. Hashes of texts are even, so a bound on them
+    leaves about four times the wanted number of texts of each language to
+    shuffle, however large the corpus is. Rows with a null text or language are
+    left out. Without any, the network calls every text undetermined.
     """
     middle = F.greatest(F.lit(1), F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - STRETCH, F.lit(1))).cast("int"))
     stretches = labelled.where("text is not null and lang is not null").select(
         "lang", F.xxhash64("text").alias("order"), F.substr("text", middle, F.lit(STRETCH)).alias("text")
     )
+    texts = stretches.groupBy("lang").agg(F.approx_count_distinct("order").alias("texts"))
+    place = F.shiftrightunsigned("order", 1) / F.lit(float(1 << 63))
+    candidates = stretches.join(F.broadcast(texts), "lang").where(place * F.col("texts") < 4 * per_language).select("lang", "order", "text").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
-    sample: pd.DataFrame = stretches.withColumn("n", rank).where(F.col("n") <= per_language).toPandas().sort_values(["lang", "n"])
+    sample: pd.DataFrame = candidates.withColumn("n", rank).where(F.col("n") <= per_language).toPandas().sort_values(["lang", "n"])
     if sample.empty:
         return LanguageNetwork([UNDETERMINED])
     languages = sorted(sample["lang"].unique())
