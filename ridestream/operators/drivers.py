@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridestream.functions.event_time import seconds_between
 from ridestream.functions.schemas import PLACEHOLDER_TRIP_ID
 from ridestream.operators.sessions import bucket_sessions, session_of_points
 from ridestream.operators.trips import rank_within
@@ -97,3 +98,42 @@ def top_drivers_by_points(clean_points: DataFrame, top: int = 10) -> DataFrame:
     )
     ranked = rank_within(daily, ["activity_date"], [F.col("points").desc(), F.col("driver_id").asc()], top)
     return ranked.select("activity_date", F.col("rank").cast("int").alias("rank"), "driver_id", "points")
+
+
+#: Widths in seconds of the time cells that trips are matched on, from an hour up to more than all of calendar time.
+OVERLAP_CELLS = [3600 * 16**k for k in range(8)]
+
+
+def served_trips(summary: DataFrame) -> DataFrame:
+    """Accepted trips that ended, with the time from acceptance to completion or cancellation."""
+    end = F.coalesce("completed_ts", "cancelled_ts").alias("end_ts")
+    return summary.where(F.col("driver_id").isNotNull()).select("driver_id", "trip_id", "accepted_ts", end).where("end_ts > accepted_ts")
+
+
+def driver_overlapping_trips(served: DataFrame) -> DataFrame:
+    """Pairs of trips that one driver served at the same time, the one accepted earlier first.
+
+    Two trips overlap when the later one is accepted before the earlier one
+    ends. Each trip covers at most two time cells about as long as itself, and
+    is looked up by its acceptance in one cell of every width. A pair thus
+    meets once, and a driver with very many trips is split by time.
+    """
+    seconds = lambda time: F.unix_seconds(time)
+    level = F.lit(len(OVERLAP_CELLS) - 1)
+    for k in range(len(OVERLAP_CELLS) - 2, -1, -1):
+        level = F.when(seconds(F.col("end_ts")) - seconds(F.col("accepted_ts")) < OVERLAP_CELLS[k], k).otherwise(level)
+    width = F.element_at(F.array(*map(F.lit, OVERLAP_CELLS)), level + 1)
+    cell = lambda time, size: F.floor(seconds(time) / size)
+    covered = F.array_distinct(F.array(cell(F.col("accepted_ts"), width), cell(F.col("end_ts"), width)))
+    first = served.select(
+        "driver_id", level.alias("level"), F.explode(covered).alias("cell"),
+        F.col("trip_id").alias("first_trip_id"), F.col("accepted_ts").alias("first_ts"), F.col("end_ts").alias("first_end"),
+    )
+    cells = F.array(*(F.struct(F.lit(k).alias("level"), cell(F.col("accepted_ts"), size).alias("cell")) for k, size in enumerate(OVERLAP_CELLS)))
+    second = served.select("driver_id", F.inline(cells), F.col("trip_id").alias("second_trip_id"), F.col("accepted_ts").alias("overlap_start"), "end_ts")
+    in_order = F.struct("first_ts", "first_trip_id") < F.struct(F.col("overlap_start").alias("first_ts"), F.col("second_trip_id").alias("first_trip_id"))
+    pairs = first.join(second, ["driver_id", "level", "cell"]).where(in_order & (F.col("overlap_start") < F.col("first_end")))
+    return pairs.withColumn("overlap_end", F.least("first_end", "end_ts")).select(
+        "driver_id", "first_trip_id", "second_trip_id", "overlap_start", "overlap_end",
+        seconds_between(F.col("overlap_end"), F.col("overlap_start")).alias("overlap_s"),
+    )

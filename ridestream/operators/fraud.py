@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestream.functions.geo import haversine_km
+from ridestream.operators.grid import with_cells
+from ridestream.operators.validation import bad_coordinates
 
 
 def payments_off_route(
@@ -55,3 +57,22 @@ def payments_off_route(
         F.coalesce("points_checked", F.lit(0)).cast("bigint").alias("points_checked"),
         (F.col("nearest_km").isNull() | (F.col("nearest_km") > radius_km)).alias("flagged"),
     )
+
+
+def payments_in_unknown_places(payments: DataFrame, points: DataFrame) -> DataFrame:
+    """Payments made where their driver had never been: no earlier point in the same or a bordering grid cell.
+
+    Payments without a driver or usable coordinates can't be judged and are
+    left out. Only the first visit of each driver to each cell matters, so
+    points are reduced to that before they meet the payments.
+    """
+    first_visits = (
+        with_cells(points.where(F.col("driver_id").isNotNull())).groupBy("driver_id", "cell_lat", "cell_lon").agg(F.min("event_ts").alias("first_visit"))
+    )
+    judged = payments.where(F.col("driver_id").isNotNull() & ~bad_coordinates(F.col("lat"), F.col("lon")))
+    around = lambda cell: F.explode(F.sequence(F.col(cell) - 1, F.col(cell) + 1)).alias(cell)
+    looked_up = with_cells(judged).select("payment_id", "driver_id", "paid_at", around("cell_lat"), "cell_lon").select(
+        "payment_id", "driver_id", "paid_at", "cell_lat", around("cell_lon")
+    )
+    cleared = looked_up.join(first_visits, ["driver_id", "cell_lat", "cell_lon"]).where("first_visit <= paid_at").select("payment_id").distinct()
+    return judged.join(cleared, "payment_id", "left_anti")

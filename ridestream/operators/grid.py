@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestream.functions.geo import grid_cell
-from ridestream.operators.traces import real_trip_points
+from ridestream.operators.traces import real_trip_points, with_previous
 
 
 def with_cells(points: DataFrame) -> DataFrame:
@@ -33,3 +33,23 @@ def top_hot_cells(clean_points: DataFrame, top: int = 20) -> DataFrame:
     best = cells.orderBy(*order).limit(top)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "cell_lat", "cell_lon", "trips", "points")
+
+
+def traffic_speed_map(clean_points: DataFrame, max_gap_s: float = 60.0, max_kmh: float = 200.0) -> DataFrame:
+    """Driving speed per cell and UTC hour of day, from steps between successive points of a trip.
+
+    A step belongs to the cell and hour that it starts in. Steps over a silence
+    longer than ``max_gap_s`` or faster than ``max_kmh`` say nothing about
+    traffic and are left out. Speed is all distance over all time, so long
+    steps weigh more.
+    """
+    steps = with_previous(real_trip_points(clean_points)).where(
+        (F.col("step_s") > 0) & (F.col("step_s") <= max_gap_s) & (F.col("step_km") / F.col("step_s") * 3600.0 <= max_kmh)
+    )
+    return steps.groupBy(
+        grid_cell(F.col("prev_lat")).alias("cell_lat"), grid_cell(F.col("prev_lon")).alias("cell_lon"), F.hour("prev_event_ts").alias("hour_of_day")
+    ).agg(
+        F.count(F.lit(1)).alias("segments"),
+        F.count_distinct("trip_id").alias("trips"),
+        (F.sum("step_km") / F.sum("step_s") * 3600.0).alias("speed_kmh"),
+    )

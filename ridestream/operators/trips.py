@@ -133,13 +133,13 @@ def cancellation_rate_by_city(summary: DataFrame) -> DataFrame:
     return agg.withColumn("cancel_rate", F.col("cancelled") / F.col("trips"))
 
 
-def _finite_positive(col: Column) -> Column:
+def finite_positive(col: Column) -> Column:
     return col.isNotNull() & ~F.isnan(col) & (col > 0) & (col < F.lit(float("inf")))
 
 
 def price_stats_by_city(clean_events: DataFrame) -> DataFrame:
     """Quoted fare statistics per clean city and currency, over REQUESTED events."""
-    quotes = clean_events.where((F.col("event_type") == "REQUESTED") & _finite_positive(F.col("estimated_price")))
+    quotes = clean_events.where((F.col("event_type") == "REQUESTED") & finite_positive(F.col("estimated_price")))
     return quotes.groupBy("city", "currency").agg(
         F.count(F.lit(1)).alias("quotes"),
         F.avg("estimated_price").alias("avg_price"),
@@ -184,7 +184,7 @@ def out_of_order_lifecycle(clean_events: DataFrame) -> DataFrame:
 def rider_activity(summary: DataFrame) -> DataFrame:
     """Per rider: requests, outcomes, spend, first and last request, distinct cities."""
     s = summary.where(F.col("user_id").isNotNull() & F.col("requested_ts").isNotNull())
-    paid = (F.col("final_state") == "COMPLETED") & _finite_positive(F.col("final_price"))
+    paid = (F.col("final_state") == "COMPLETED") & finite_positive(F.col("final_price"))
     return s.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("final_state") == "COMPLETED", 1)).alias("completed"),
@@ -200,8 +200,8 @@ def fare_revision_by_city(summary: DataFrame) -> DataFrame:
     """Final over quoted fare per city and ride type, for completed trips with sane prices."""
     s = summary.where(
         (F.col("final_state") == "COMPLETED")
-        & _finite_positive(F.col("quoted_price"))
-        & _finite_positive(F.col("final_price"))
+        & finite_positive(F.col("quoted_price"))
+        & finite_positive(F.col("final_price"))
     ).withColumn("ratio", F.col("final_price") / F.col("quoted_price"))
     return s.groupBy("city", "ride_type").agg(
         F.count(F.lit(1)).alias("trips"),

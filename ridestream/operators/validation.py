@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ridestream.functions.event_time import parse_event_time, seconds_between
 from ridestream.functions.records import is_blank, is_json_object, lifecycle_events, parse_geolocation, parsed_once, payload_text
-from ridestream.functions.schemas import EVENT_TYPES, LIFECYCLE_EVENTS_COLUMNS
+from ridestream.functions.schemas import EVENT_TYPES, GEOLOCATION_FIELDS, LIFECYCLE_EVENTS_COLUMNS
 from ridestream.functions.text import clean_city, clean_label
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
@@ -39,11 +39,9 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return verdict
 
 
-def geo_prechecks(records: DataFrame) -> DataFrame:
-    """Parsed GPS records with ``event_ts`` and ``failure`` (first failed check, or null)."""
-    parsed = parse_geolocation(records, keep=RECORD_COLUMNS).withColumn("event_ts", parse_event_time(F.col("timestamp_utc")))
-    lat, lon = F.col("lat"), F.col("lon")
-    bad_coords = (
+def bad_coordinates(lat: Column, lon: Column) -> Column:
+    """True unless both are degrees on Earth; 0, 0 is what devices send without a fix."""
+    return (
         lat.isNull()
         | lon.isNull()
         | F.isnan(lat)
@@ -52,13 +50,21 @@ def geo_prechecks(records: DataFrame) -> DataFrame:
         | ~lon.between(-180.0, 180.0)
         | ((lat == 0.0) & (lon == 0.0))
     )
-    checks = _payload_checks(F.col("value")) + [
+
+
+def _point_checks() -> list[tuple[Column, str]]:
+    return [
         (is_blank(F.col("event_id")), "missing_id"),
         (is_blank(F.col("trip_id")), "missing_trip"),
         (F.col("event_ts").isNull(), "bad_time"),
-        (bad_coords, "bad_coordinates"),
+        (bad_coordinates(F.col("lat"), F.col("lon")), "bad_coordinates"),
     ]
-    return parsed.withColumn("failure", _first_failure(checks))
+
+
+def geo_prechecks(records: DataFrame) -> DataFrame:
+    """Parsed GPS records with ``event_ts`` and ``failure`` (first failed check, or null)."""
+    parsed = parse_geolocation(records, keep=RECORD_COLUMNS).withColumn("event_ts", parse_event_time(F.col("timestamp_utc")))
+    return parsed.withColumn("failure", _first_failure(_payload_checks(F.col("value")) + _point_checks()))
 
 
 def lifecycle_prechecks(records: DataFrame) -> DataFrame:
@@ -171,6 +177,39 @@ def geo_clean_points(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     return clean_points_from(first_arrivals(geo_prechecks(records)), extra=extra)
 
 
+#: Names that fields of GPS records had in older producers.
+OLD_FIELD_NAMES = {
+    "event_id": "eventId",
+    "timestamp_utc": "timestampUtc",
+    "trip_id": "tripId",
+    "user_id": "userId",
+    "driver_id": "driverId",
+    "schema_version": "schemaVersion",
+}
+_JSON_NUMBER = r"^\s*-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\s*$"
+
+
+def repaired_geo_checks(rejected: DataFrame) -> DataFrame:
+    """Rejected GPS records parsed again and checked like ``geo_prechecks`` does.
+
+    Fields that are missing are taken from their old names, and coordinates
+    sent as text are read as numbers. ``rejected`` holds well-formed JSON objects.
+    """
+    names = [*GEOLOCATION_FIELDS, *OLD_FIELD_NAMES.values()]
+    parsed = parsed_once(
+        rejected, [F.from_json(payload_text("value"), ", ".join(f"{n} string" for n in names)).alias("_geo"), *map(F.col, RECORD_COLUMNS)]
+    )
+
+    def repaired(name: str) -> Column:
+        value = F.col(f"_geo.{name}")
+        if name in ("lat", "lon"):
+            return F.when(value.rlike(_JSON_NUMBER), F.regexp_replace(value, r"\s", "").cast("double"))
+        return F.coalesce(value, F.col(f"_geo.{OLD_FIELD_NAMES[name]}")) if name in OLD_FIELD_NAMES else value
+
+    fields = parsed.select(*(repaired(name).alias(name) for name in GEOLOCATION_FIELDS), *RECORD_COLUMNS)
+    return fields.withColumn("event_ts", parse_event_time(F.col("timestamp_utc"))).withColumn("failure", _first_failure(_point_checks()))
+
+
 def clean_lifecycle_from(verdicts: DataFrame, passed_only: bool = False) -> DataFrame:
     """Clean lifecycle events with normalized type, currency and ``city`` (clean origin city)."""
     ok = F.col("failure").isNull() if passed_only else F.col("reason") == "ok"

@@ -19,12 +19,14 @@ from ridestream.operators import (
     alerts,
     approx,
     clusters,
+    demand,
     drivers,
     feeds,
     fraud,
     geofence,
     grid,
     models,
+    payments,
     traces,
     trips,
     validation,
@@ -176,6 +178,31 @@ def geo_clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def recover_points(spark: SparkSession, records: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Add repairable GPS records to the clean points at ``table``; the others go to the new folder ``quarantine``.
+
+    An event that the table already holds is not added again, so a second run adds nothing.
+    """
+    columns = [*validation.RECORD_COLUMNS, "failure"]
+    failed = materialize(spark, validation.geo_prechecks(records).where(F.col("failure").isNotNull()).select(*columns), "failed-points")
+    is_object = ~F.col("failure").isin("no_payload", "bad_json")
+    checked = materialize(spark, validation.repaired_geo_checks(failed.where(is_object)), "repaired-points")
+    known = spark.read.parquet(table).select("event_id")
+    points = validation.clean_points_from(validation.first_arrivals(checked)).join(known, "event_id", "left_anti")
+    recovered = materialize(spark, points.select(*CLEAN_POINT_COLUMNS), "recovered-points")
+    recovered.write.mode("append").parquet(table)
+    beyond_repair = checked.where(F.col("failure").isNotNull()).select(*columns).unionByName(failed.where(~is_object))
+    beyond_repair.withColumnRenamed("failure", "reason").write.parquet(quarantine)
+    return recovered
+
+
+def geo_quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GPS records with old field names or quoted coordinates, repaired and added to the clean points."""
+    table = new_folder(spark, "geo-clean-points")
+    clean_points(spark, data_dir).select(*CLEAN_POINT_COLUMNS).write.parquet(table)
+    return recover_points(spark, tables.geo_records(spark, data_dir), table, f"{table}-quarantine")
+
+
 def event_time_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed event time and lateness of every record of both topics."""
     geo = validation.event_times(tables.geo_records(spark, data_dir))
@@ -354,6 +381,11 @@ def top_drivers_by_points(spark: SparkSession, data_dir: str, top: int = 10) ->
     return drivers.top_drivers_by_points(clean_points(spark, data_dir), top)
 
 
+def driver_overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    served = drivers.served_trips(summary(spark, data_dir))
+    return drivers.driver_overlapping_trips(materialize(spark, served, "served-trips"))
+
+
 # ---- grid ----------------------------------------------------------------------
 
 
@@ -365,6 +397,10 @@ def top_hot_cells(spark: SparkSession, data_dir: str, top: int = 20) -> DataFram
     return grid.top_hot_cells(clean_points(spark, data_dir), top)
 
 
+def traffic_speed_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid.traffic_speed_map(stored_clean_points(spark, data_dir))
+
+
 # ---- zones -----------------------------------------------------------------------
 
 
@@ -428,6 +464,12 @@ def trip_duration_model(spark: SparkSession, data_dir: str, day: str = LAST_DAY)
     return models.trip_duration_model(train, score)
 
 
+def demand_forecast_hourly(spark: SparkSession, data_dir: str, day: str = LAST_DAY) -> DataFrame:
+    """Expected ride requests per city and hour of ``day``, learned from earlier days."""
+    past = demand.past_demand(trips.hourly_demand_by_city(clean_events(spark, data_dir)), day)
+    return demand.demand_forecast_hourly(materialize(spark, past, "past-demand"), day)
+
+
 def pickup_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 5, iterations: int = 10) -> DataFrame:
     """k-means hotspots of clean request origins per city."""
     shared_root(spark)
@@ -438,5 +480,9 @@ def pickup_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 5, iter
 
 def payment_fraud_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments checked against their driver's GPS points; one without a place or a driver is flagged."""
-    payments = spark.read.parquet(f"{data_dir}/payments.parquet").dropDuplicates(["payment_id"])
-    return fraud.payments_off_route(payments.replace(float("nan"), None, ["lat", "lon"]), clean_points(spark, data_dir))
+    paid = tables.load(spark, data_dir, "payments").dropDuplicates(["payment_id"])
+    return fraud.payments_off_route(paid.replace(float("nan"), None, ["lat", "lon"]), clean_points(spark, data_dir))
+
+
+def payment_trip_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.payment_trip_reconciliation(tables.load(spark, data_dir, "payments"), summary(spark, data_dir))

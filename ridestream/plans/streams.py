@@ -26,7 +26,7 @@ from ridestream.functions.schemas import (
     ZONE_ALERT_FIELDS,
     ZONE_ALERT_SCHEMA,
 )
-from ridestream.operators import alerts, geofence, validation
+from ridestream.operators import alerts, fraud, geofence, validation
 from ridestream.operators.feeds import partition_throughput
 from ridestream.plans import tables
 from ridestream.sources.keyed import KeyedTable
@@ -282,6 +282,30 @@ def driver_latest_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upserted(spark, rows, "driver-latest", ["driver_id"], latest).drop("event_id")
 
 
+def payment_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments made where their driver had never been, from the GPS and payment feeds read as streams.
+
+    Both feeds update keyed tables, and the verdict is taken from these. A point
+    that arrives late therefore still clears its payments, and a replayed batch
+    changes nothing. The GPS feed is stopped half-way and resumed from its checkpoint.
+    """
+    stored = tables.load(spark, data_dir, "payments")
+    feed = spark.readStream.schema(stored.schema).parquet(stream_path(spark, tables.table_path(data_dir, "payments")))
+    paid = _upserted(spark, feed, "payments", ["payment_id"], lambda r: merges.first_per_key(r, "payment_id", stored.columns, stored.columns))
+
+    columns = ["event_id", "driver_id", "event_ts", "lat", "lon", "timestamp", "partition", "offset"]
+    points = KeyedTable(new_folder(spark, "paid-places"), ["event_id"], lambda r: merges.first_per_key(r, "event_id", columns[-3:], columns))
+    schemas = []
+
+    def start(records: DataFrame, checkpoint: str):
+        passed = validation.geo_prechecks(records).where(F.col("failure").isNull()).select(*columns)
+        schemas.append(passed.schema)
+        return passed.writeStream.foreachBatch(points.merge).option("checkpointLocation", checkpoint).trigger(**AVAILABLE_NOW).start()
+
+    _two_phase(spark, data_dir, "geo_records", start)
+    return fraud.payments_in_unknown_places(paid, points.read(spark, schemas[0])).select(*stored.columns)
+
+
 # ---- geofence alerts ---------------------------------------------------------------------
 
 
