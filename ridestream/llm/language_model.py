@@ -94,30 +94,37 @@ def _score(total: int, distinct: int, smoothing: float, frequent):
 
     def run(table: pa.Table) -> pa.Table:
         split, split_counts = frequent.value
-        read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-        texts, learn = read("text", np.uint32), [np.unpackbits(x) == 1 for x in read("learn", np.uint8)]
-        words = np.concatenate([np.repeat(w, n) for w, n in zip(read("words", np.uint64), read("repeats", np.uint32))])
-        before = np.concatenate(read("before", np.uint32))
-        learnt = np.concatenate([known[t] for known, t in zip(learn, texts)])
-        names, which = np.unique(words, return_inverse=True)
-        counts = np.bincount(which[learnt], minlength=len(names)).astype(np.float64)
+
+        def parts():
+            """One part of the corpus after the other, so that only the pairs to learn are held for all."""
+            for row in zip(*(table.column(name) for name in ("words", "repeats", "before", "text", "learn"))):
+                words, repeats, before, text, learn = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, ("<u8", "<u4", "<u4", "<u4", "u1")))
+                yield words, repeats, before, text, (np.unpackbits(learn) == 1)[text]
+
+        names = np.unique(np.concatenate([words for words, *_ in parts()]))
+        counts, pairs = np.zeros(len(names)), []
+        for words, repeats, before, _, learnt in parts():
+            place = np.searchsorted(names, words)
+            which = np.repeat(np.arange(len(words)), repeats)[learnt]
+            counts[place] += np.bincount(which, minlength=len(words))
+            pairs.append((place[which].astype(np.uint64) << np.uint64(32)) | before[learnt])
         if len(split):
             at = np.minimum(np.searchsorted(split, names), len(split) - 1)
             counts = np.where(split[at] == names, split_counts[at], counts)
         share = (counts + 1) / (total + distinct + 1)
-        pairs, seen = np.unique((which[learnt].astype(np.uint64) << np.uint64(32)) | before[learnt], return_counts=True)
+        pairs, seen = np.unique(np.concatenate(pairs), return_counts=True)
         word_of_pair = (pairs >> np.uint64(32)).astype(np.int64)
         gain = np.log10(1 + seen / (smoothing * share[word_of_pair]))
         trie = BigramTrie(names, word_of_pair, pairs & np.uint64(0xFFFFFFFF), gain)
-        as_context = np.where(names == END, 0, np.log10(smoothing / (counts + smoothing)))
-        base = np.log10(counts + 1)[which]
-        score = trie.find(words, before) + (np.log10(share) + as_context)[which]
-        known = (counts > 0)[which].astype(np.float64)
-        sums, at = [], 0
-        for text in texts:
-            own = slice(at, at := at + len(text))
+        del pairs, seen, word_of_pair, gain
+        alone = np.log10(share) + np.where(names == END, 0, np.log10(smoothing / (counts + smoothing)))
+        base = np.log10(counts + 1)
+        sums = []
+        for words, repeats, before, text, _ in parts():
+            which = np.repeat(np.searchsorted(names, words), repeats)
+            score = trie.find(np.repeat(words, repeats), before) + alone[which]
             held, place = np.unique(text, return_inverse=True)
-            sums.append(np.rec.fromarrays([held, *(np.bincount(place, x[own]) for x in (base, score, known))], dtype=_SUMS).tobytes())
+            sums.append(np.rec.fromarrays([held, *(np.bincount(place, x) for x in (base[which], score, counts[which] > 0))], dtype=_SUMS).tobytes())
         return pa.table({"part": table.column("part"), "sums": pa.array(sums, pa.binary()), "head": table.column("head")})
 
     return run
