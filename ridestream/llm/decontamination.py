@@ -20,8 +20,9 @@ from ridestream.llm.membership import bit_map, may_hold
 from ridestream.llm.words import Words, as_long, mix, pieces
 from ridestream.sources.storage import materialize
 
-#: Positions marked 1 must agree; each mask asks for six words.
-MASKS = ("1111011", "110110011", "1011001011")
+#: Positions marked 1 must agree; each mask asks for six words. Together they hit every
+#: stretch of 13 words or more in which a fifth was replaced, wherever these words stand.
+MASKS = ("1111011", "110110011", "1011001011", "10010001111")
 #: Words kept on both sides of a hit for the comparison.
 REACH = 40
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +60,7 @@ def _route(tasks: int, frequent):
 
     def run(batches):
         split, _ = frequent.value
+        number = TaskContext.get().partitionId() << 32  # names the parts, whatever rows they hold
         for batch in batches:
             for part in pieces(batch, size=PART_BYTES):
                 token, before, text = _tokens(part.column("text"))
@@ -79,7 +81,7 @@ def _route(tasks: int, frequent):
                     begins = np.flatnonzero(np.diff(token[a:b], prepend=0))
                     repeats = np.diff(begins, append=b - a).astype(np.uint32)
                     rows.append((task[a], token[a:b][begins].tobytes(), repeats.tobytes(), before[a:b].tobytes(), text[a:b].tobytes(), learn, head if not rows else None))
-                number = int(mix(ids.view(np.uint64) + np.arange(len(ids), dtype=np.uint64)).sum() >> np.uint64(1))
+                number += 1
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[0], pa.int64()), pa.array([number] * len(rows), pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])],
@@ -132,8 +134,8 @@ def _score(total: int, distinct: int, smoothing: float, frequent):
 
 def _gather(table: pa.Table) -> pa.Table:
     """Add up what all tasks found for the same texts."""
-    heads = {h for h in table.column("head").to_pylist() if h is not None}
-    ids, tokens, learnt = np.frombuffer(heads.pop(), np.int64).reshape(3, -1)
+    (head,) = table.column("head").drop_null().to_pylist()
+    ids, tokens, learnt = np.frombuffer(head, np.int64).reshape(3, -1)
     sums = np.frombuffer(b"".join(table.column("sums").to_pylist()), _SUMS)
     base, score, known = (np.bincount(sums["text"], sums[name], len(ids)) for name in ("base", "score", "known"))
     return pa.table({"doc_id": ids, "learnt": learnt == 1, "n_tokens": tokens, "n_known": np.round(known).astype(np.int64), "base": base, "score": score})
@@ -149,6 +151,7 @@ def score_texts(spark: SparkSession, documents: DataFrame, learn: Column, *, smo
     count) and ``score`` (log10 probability by the bigram model).
     """
     texts = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    texts = materialize(spark, texts, "texts")  # a task that runs again has to cut the same parts
     counts = materialize(spark, texts.mapInArrow(_count, "word bigint, seen bigint").groupBy("word").agg(F.sum("seen").alias("seen")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
     tasks = -(-total // TOKENS_PER_TASK) or 1

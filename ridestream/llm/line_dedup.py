@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from ridestream.sources.storage import materialize
 
+#: Share of a page's text from which on common lines make it a copy. Two pages that share
+#: so much agree to 80% of all that they hold, which is near enough for duplicates.
+COPIED = 8 / 9
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -24,6 +28,11 @@ def _line_hash(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
+def _letters(lines: Column) -> Column:
+    """Number of characters that aren't white space."""
+    return F.length(F.translate(F.array_join(lines, ""), " \t\r", ""))
+
+
 def boilerplate_lines(documents: DataFrame, host: str, *, ratio: float, min_pages: int) -> DataFrame:
     """Per host, the hashes of the lines that stand on more than ``ratio`` of its pages."""
     hashes = F.array_compact(F.array_distinct(F.transform(_lines(F.col("text")), _line_hash)))
@@ -46,8 +55,8 @@ def drop_boilerplate(spark: SparkSession, documents: DataFrame, *, host: str = "
 
     A line counts once per page and has to stand on ``min_pages`` pages at
     least, so small sites keep their text. A page that consists of such lines
-    alone is a copy of other pages, not boilerplate, and keeps its text for
-    the removal of duplicates to judge. Blank lines stay. Null texts stay
+    alone, or nearly so (``COPIED``), is a copy of other pages, not boilerplate,
+    and keeps its text for the removal of duplicates to judge. Blank lines stay. Null texts stay
     null; pages without a host count as one host. All columns are kept, and
     ``lines`` and ``lines_dropped`` are added (replaced if they exist).
 
@@ -61,8 +70,8 @@ def drop_boilerplate(spark: SparkSession, documents: DataFrame, *, host: str = "
     own = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(common, _line_hash(line)), F.lit(False)))
     joined = documents.join(found, documents[host].eqNullSafe(found["_site"]), "left")
     with_own = joined.withColumn("_own", F.when(F.size(common) > 0, own).otherwise(lines))
-    some_left = F.exists("_own", lambda line: F.trim(line) != "")
-    kept = F.when(some_left, F.col("_own")).otherwise(lines)
+    enough_left = _letters(F.col("_own")) > (1 - COPIED) * _letters(lines)
+    kept = F.when((F.size("_own") == F.size(lines)) | enough_left, F.col("_own")).otherwise(lines)
     return (
         with_own.withColumn("_own", kept)
         .withColumn("lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))

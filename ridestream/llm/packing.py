@@ -47,23 +47,38 @@ def _words(text: str) -> list[str]:
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def _added(tokenizer_json: str) -> list[str]:
+    """Tokens that the file adds to the vocabulary, such as the end of a text; they are found before a text is split."""
+    return [token["content"] for token in json.loads(tokenizer_json).get("added_tokens") or []]
+
+
 def _ranks(tokenizer_json: str) -> dict[bytes, int]:
     """The vocabulary by bytes; the file writes bytes that don't print as characters from U+0100 on."""
-    model = json.loads(tokenizer_json)["model"]
+    model, added = json.loads(tokenizer_json)["model"], {*_added(tokenizer_json)}
     if model["type"] != "BPE":
         raise ValueError("a byte-level BPE tokenizer is needed")
     printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printed]
     byte_of = {chr(b): b for b in printed} | {chr(0x100 + k): b for k, b in enumerate(others)}
-    return {bytes(byte_of[c] for c in token): rank for token, rank in model["vocab"].items() if all(c in byte_of for c in token) and not token.startswith("<|")}
+    return {bytes(byte_of[c] for c in token): rank for token, rank in model["vocab"].items() if all(c in byte_of for c in token) and token not in added}
 
 
 class _Encoder(dict):
-    """Token ids of a word as little-endian 32-bit numbers, each word encoded once."""
+    """Token ids of a word as little-endian 32-bit numbers, each word encoded once.
+
+    tiktoken is faster and gives the same ids as the tokenizers library, except
+    for added tokens; texts that hold one are encoded by that library.
+    """
 
     def __init__(self, tokenizer_json: str):
         import tiktoken
+        from tokenizers import Tokenizer
 
+        self.whole = Tokenizer.from_str(tokenizer_json)
+        self.whole.no_truncation()
+        self.whole.no_padding()
+        added = _added(tokenizer_json)
+        self.holds_added = re.compile("|".join(map(re.escape, added))).search if added else lambda text: None
         self.encode = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=_ranks(tokenizer_json), special_tokens={}).encode_ordinary
 
     def __missing__(self, text: str) -> bytes:
@@ -77,6 +92,8 @@ class _Encoder(dict):
     def document(self, text: str) -> bytes:
         if not text:
             return b""
+        if self.holds_added(text):
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *rest = _words(text)
         return self[first] + b"".join([self[word] for word in map(" ".__add__, rest)])
 

@@ -5,7 +5,9 @@ the position with the smallest hash of a few words in every window, which
 depends on the words alone, so each copy of a passage keeps the same ones.
 Sorting the suffixes puts copies next to each other. Neighbours are compared
 to the right of the minimiser and to its left, and long agreements are
-repeated passages.
+repeated passages. They are sorted twice, by the words to the right and by
+those to the left: where many texts share one side of a passage, the other
+side still brings its copies together.
 """
 
 from __future__ import annotations
@@ -153,15 +155,18 @@ def repeated_passages(spark: SparkSession, documents: DataFrame, *, min_words: i
     table = bit_map(spark, materialize(spark, repeated, "anchors"), "anchor")
     suffix = f"anchor bigint, doc_id {id_type}, at bigint, after binary, before binary"
     suffixes = materialize(spark, texts.mapInArrow(_suffixes(min_words, table), suffix), "suffixes")
-    order = ["anchor", "after", "before", "doc_id", "at"]
     compared = f"{suffix}, start bigint, end bigint, other {id_type}"
-    matches = materialize(
-        spark, suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare_neighbours(min_words), compared), "matches"
-    )
-    # Neighbours in different partitions: a few suffixes of each partition meet here.
-    outermost = matches.where("start is null").select("anchor", "doc_id", "at", "after", "before")
-    across = outermost.coalesce(1).sortWithinPartitions(*order).mapInArrow(_compare_neighbours(min_words), compared)
-    spans = matches.unionByName(across).where("start is not null").select("doc_id", "start", "end", "other")
+    found = []
+    for sides in (["after", "before"], ["before", "after"]):
+        order = ["anchor", *sides, "doc_id", "at"]
+        matches = materialize(
+            spark, suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare_neighbours(min_words), compared), "matches"
+        )
+        # Neighbours in different partitions: a few suffixes of each partition meet here.
+        outermost = matches.where("start is null").select("anchor", "doc_id", "at", "after", "before")
+        across = outermost.coalesce(1).sortWithinPartitions(*order).mapInArrow(_compare_neighbours(min_words), compared)
+        found.append(matches.unionByName(across).where("start is not null").select("doc_id", "start", "end", "other"))
+    spans = found[0].unionByName(found[1])
     earlier = Window.partitionBy("doc_id").orderBy("start", "end", "other")
     new = F.coalesce(F.col("start") > F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
     return (

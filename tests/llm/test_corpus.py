@@ -236,6 +236,19 @@ def test_vector_links_against_all_pairs(spark):
     assert sum(found[k] for k in range(900)) >= 0.98 * want.sum() and all(found[k] <= want[k] for k in range(900))
 
 
+def test_dense_groups_of_vectors_are_joined(spark):
+    """Groups with more members than a neighbour list holds, equal or nearly so, at a cosine of 0.92 to each other."""
+    rng = np.random.default_rng(6)
+    axes = np.linalg.qr(rng.standard_normal((64, 64)))[0]
+    rows = []
+    for group, spread in enumerate((0.0, 0.002)):
+        one, other = axes[2 * group], 0.92 * axes[2 * group] + math.sqrt(1 - 0.92**2) * axes[2 * group + 1]
+        rows += [v + spread * rng.standard_normal(64) for v in [one] * 60 + [other] * 60]
+    rows += list(rng.standard_normal((300, 64)))
+    found = near_duplicate_vectors(spark, spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {k: (119, k // 120 * 120) if k < 240 else (0, k) for k in range(540)}
+
+
 def test_empty_tables(spark):
     none = texts(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
