@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,10 @@ from ridestream.sources.storage import materialize
 #: Vectors that one task compares with each other at a time.
 BLOCK = 1024
 CELL = 256
-AUDITED = 200
+#: Audited vectors that should have links, and the most that are drawn to find them.
+AUDITED, MOST_DRAWN = 200, 16_000
+#: Share of all vectors from which a group is audited on its own.
+LARGE_GROUP = 0.01
 #: Stands for the nearness of two vectors that are linked through others.
 JOINED = 3.0
 #: The search compares in single precision and so allows for rounding.
@@ -166,28 +170,53 @@ def _blocks(members: DataFrame, keys: list[str], size: int) -> DataFrame:
 
 
 def _missing_share(spark: SparkSession, vectors: DataFrame, groups: DataFrame, similarity: float) -> float:
-    """Share of the audited vectors' links that lead out of their group."""
-    chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).toArrow()
-    if not chosen.num_rows:
-        return 0.0
-    asked = spark.sparkContext.broadcast((chosen.column("vec_id").to_numpy(), chosen.column("unit").to_pylist()))
+    """Mean share of a vector's links that lead out of its group, over audited vectors that have links.
+
+    Large groups are audited by one vector each and apart from the others, so
+    they can't make up for what is missing elsewhere; the worse mean counts.
+    More vectors are drawn until enough of the others have links.
+    """
+    total = vectors.count()
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    large = [r.component for r in sizes.where((F.col("size") > LARGE_GROUP * total) & (F.col("size") > 2)).collect()]
+    grouped = _with_group(vectors.select("vec_id", F.col("unit").cast("array<float>").alias("unit")), groups, "vec_id", "group")
+    is_large = F.col("group").isin(large) if large else F.lit(False)
+    drawn = AUDITED
+    while True:
+        drawn = min(5 * drawn, MOST_DRAWN)
+        others = grouped.where(~is_large).orderBy(F.xxhash64("vec_id"), "vec_id").limit(drawn)
+        chosen = others.unionByName(grouped.where(F.col("vec_id").isin(large))).toArrow() if large else others.toArrow()
+        if not chosen.num_rows:
+            return 0.0
+        counts = grouped.mapInArrow(_count_links(spark.sparkContext.broadcast(chosen), similarity), "asked int, links bigint, outside bigint")
+        found = counts.groupBy("asked").agg(F.sum("links").alias("links"), F.sum("outside").alias("outside")).toArrow()
+        asked, links, outside = (found.column(c).to_numpy() for c in ("asked", "links", "outside"))
+        of_large = np.isin(chosen.column("group").to_numpy(), large)[asked]
+        if (~of_large).sum() >= AUDITED or drawn == MOST_DRAWN or chosen.num_rows < drawn:
+            return max((float((outside[part] / links[part]).mean()) for part in (of_large, ~of_large) if part.any()), default=0.0)
+
+
+def _count_links(chosen, similarity: float):
+    """Links of the chosen vectors with those of each batch, and how many of them lead out of the group."""
 
     def run(batches):
-        ids, units = asked.value
+        table = chosen.value
+        ids, group = table.column("vec_id").to_numpy(), table.column("group").to_numpy()
+        lengths = pc.list_value_length(table.column("unit")).to_numpy()
+        asked = [(size, own[at : at + BLOCK]) for size in np.unique(lengths) for own in [np.flatnonzero(lengths == size)] for at in range(0, len(own), BLOCK)]
+        asked = [(size, own, _matrix(table.column("unit").take(pa.array(own)))) for size, own in asked]
         for batch in batches:
             sizes = np.diff(batch.column("unit").offsets.to_numpy())
-            for size in np.unique(sizes):
-                part, same = batch.filter(pa.array(sizes == size)), [k for k, u in enumerate(units) if len(u) == size]
-                if same:
-                    a, b = np.nonzero(_matrix(part.column("unit")) @ np.array([units[k] for k in same]).T >= similarity)
-                    found = part.column("vec_id").to_numpy()[a], ids[np.array(same)[b]]
-                    kept = found[0] != found[1]
-                    yield pa.RecordBatch.from_arrays([pa.array(found[0][kept]), pa.array(found[1][kept])], ["a", "b"])
-
-    links = vectors.mapInArrow(run, "a bigint, b bigint")
-    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-    apart = F.coalesce(F.col("group_a") != F.col("group_b"), F.lit(True))
-    return links.join(of("a"), "a", "left").join(of("b"), "b", "left").agg(F.avg(apart.cast("int"))).first()[0] or 0.0
+            for size, own, units in asked:
+                part = batch.filter(pa.array(sizes == size))
+                if part.num_rows:
+                    linked = (units @ _matrix(part.column("unit")).T >= similarity) & (ids[own, None] != part.column("vec_id").to_numpy())
+                    links, outside = linked.sum(1), (linked & (group[own, None] != part.column("group").to_numpy())).sum(1)
+                    some = np.flatnonzero(links)
+                    columns = [pa.array(own[some], pa.int32()), pa.array(links[some], pa.int64()), pa.array(outside[some], pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, ["asked", "links", "outside"])
+
+    return run
 
 
 def _distinct(spark: SparkSession, given: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -18,7 +18,7 @@ from ridestream.llm.language_model import score_texts
 from ridestream.llm.license_rules import license_rules
 from ridestream.llm.license_scan import count_words, phrase_places, scan_licenses
 from ridestream.llm.line_dedup import drop_boilerplate
-from ridestream.llm.nn_descent import near_duplicate_vectors
+from ridestream.llm.nn_descent import _missing_share, near_duplicate_vectors
 from ridestream.llm.packing import pack_documents
 from ridestream.llm.suffix_dedup import repeated_passages
 from ridestream.llm.toxicity import train_toxicity
@@ -249,6 +249,16 @@ def test_dense_groups_of_vectors_are_joined(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {k: (119, k // 120 * 120) if k < 240 else (0, k) for k in range(540)}
 
 
+def test_a_large_group_does_not_hide_missing_links(spark):
+    """All links of 30 pairs are missing, while those of a group with most vectors are known."""
+    rng = np.random.default_rng(8)
+    vectors = np.concatenate([rng.standard_normal(32) + 0.05 * rng.standard_normal((400, 32)), np.repeat(rng.standard_normal((30, 32)), 2, 0)])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, unit array<double>")
+    groups = spark.createDataFrame([(k, 0) for k in range(400)], "node long, component long")
+    assert _missing_share(spark, table, groups, 0.9) == 1.0
+
+
 def test_empty_tables(spark):
     none = texts(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
