@@ -259,6 +259,16 @@ def test_a_large_group_does_not_hide_missing_links(spark):
     assert _missing_share(spark, table, groups, 0.9) == 1.0
 
 
+def test_near_copies_keep_their_text(spark):
+    """Eight of 60 pages hold the same article and differ in one line."""
+    article = [prose(12) for _ in range(12)]
+    rows = [(k, "\n".join([*article[:5], f"seen {k} times", *article[5:]]), "a") for k in range(8)]
+    rows += [(k, f"{prose(30)}\nMenu", "a") for k in range(10, 62)]
+    found = {r.doc_id: r for r in drop_boilerplate(spark, spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(found[k].text == text and found[k].lines_dropped == 0 for k, text, _ in rows[:8])
+    assert all(found[k].text == text.removesuffix("\nMenu") for k, text, _ in rows[8:])
+
+
 def test_empty_tables(spark):
     none = texts(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
