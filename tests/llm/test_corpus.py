@@ -269,6 +269,18 @@ def test_near_copies_keep_their_text(spark):
     assert all(found[k].text == text.removesuffix("\nMenu") for k, text, _ in rows[8:])
 
 
+def test_passages_that_end_in_a_frequent_phrase(spark):
+    """The last 45 words of each passage also stand in 60 other documents."""
+    rows = []
+    for k in range(12):
+        passage = prose(60)
+        phrase = " ".join(passage.split()[15:])
+        rows += [(1000 * k + n, f"{prose(20)} {passage} {prose(20)}") for n in range(2)]
+        rows += [(1000 * k + n, f"{prose(20)} {phrase} {prose(20)}") for n in range(2, 62)]
+    found = {(r.doc_id, r.first_word, r.n_words, r.other_doc_id) for r in repeated_passages(spark, texts(spark, rows)).collect()}
+    assert found == {(1000 * k + n, 20, 60, 1000 * k + 1 - n) for k in range(12) for n in range(2)}
+
+
 def test_empty_tables(spark):
     none = texts(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
