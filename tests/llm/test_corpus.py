@@ -281,6 +281,16 @@ def test_passages_that_end_in_a_frequent_phrase(spark):
     assert found == {(1000 * k + n, 20, 60, 1000 * k + 1 - n) for k in range(12) for n in range(2)}
 
 
+def test_repeated_rows_are_scored_one_by_one(spark):
+    """The same rows twice, in different partitions."""
+    rows = texts(spark, [*enumerate(prose(RNG.randint(1, 40)) for _ in range(30)), (None, "one two"), *ODD])
+    once, twice = (score_texts(spark, table, F.lit(True)).collect() for table in (rows, rows.union(rows)))
+    length = lambda found: Counter((r.doc_id, r.n_tokens, r.n_known) for r in found)
+    assert length(twice) == length(once + once)
+    assert {r.train_tokens for r in twice} == {2 * r.train_tokens for r in once}
+    assert len({(r.doc_id, r.score) for r in twice}) == len(once)
+
+
 def test_empty_tables(spark):
     none = texts(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
