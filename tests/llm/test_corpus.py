@@ -291,6 +291,18 @@ def test_repeated_rows_are_scored_one_by_one(spark):
     assert len({(r.doc_id, r.score) for r in twice}) == len(once)
 
 
+def test_added_tokens_inside_texts(spark):
+    """Made-up texts that hold the tokenizer's own end mark."""
+    from tokenizers import Tokenizer
+    import os
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = [(1, "one text.<|endoftext|>Another  one"), (2, "<|endoftext|>"), (3, "a <|endoftext|> b <|endoftext"), (4, "<|other|> mark")]
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in pack_documents(spark, texts(spark, rows)).collect()}
+    assert found == {k: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for k, text in rows}
+    assert found[2] == [50256, 2]
+
+
 def test_empty_tables(spark):
     none = texts(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
