@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridestream.llm.components import connected_components
-from ridestream.llm.decontamination import benchmark_overlaps, longest_overlap
+from ridestream.llm.decontamination import MASKS, benchmark_overlaps, longest_overlap
 from ridestream.llm.jaccard_join import Region, jaccard_groups
 from ridestream.llm.language_id import UNDETERMINED, fit_language_network, identify_languages
 from ridestream.llm.language_model import score_texts
@@ -303,6 +303,12 @@ def test_added_tokens_inside_texts(spark):
     assert found[2] == [50256, 2]
 
 
+def test_masks_hit_wherever_words_were_replaced():
+    for n in range(13, 21):
+        windows = [{at + k for k, used in enumerate(mask) if used == "1"} for mask in MASKS for at in range(n - len(mask) + 1)]
+        assert all(any(w.isdisjoint(replaced) for w in windows) for replaced in itertools.combinations(range(n), n // 5))
+
+
 def test_empty_tables(spark):
     none = texts(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
