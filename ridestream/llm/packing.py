@@ -16,7 +16,7 @@ import os
 import re
 import struct
 from collections import defaultdict
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from ridestream.sources.storage import materialize
 
-#: Words whose tokens a task remembers before it starts afresh.
-CACHED_WORDS = 600_000
-#: Pieces of unfinished sequences that one task of the second round packs.
-PIECES_PER_TASK = 200_000
+#: Characters of the words whose tokens a task remembers before it starts afresh.
+CACHED_CHARACTERS = 2_000_000
+#: Tokens of unfinished sequences that one task of the second round packs.
+TOKENS_PER_TASK = 16_000_000
 
 #: A single space between two other characters; no token reaches across its left side.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
@@ -72,21 +72,33 @@ class _Encoder(dict):
 
     def __init__(self, tokenizer_json: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.whole = Tokenizer.from_str(tokenizer_json)
-        self.whole.no_truncation()
-        self.whole.no_padding()
+        self.tokenizer_json, self.characters = tokenizer_json, 0
         added = _added(tokenizer_json)
         self.holds_added = re.compile("|".join(map(re.escape, added))).search if added else lambda text: None
         self.encode = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=_ranks(tokenizer_json), special_tokens={}).encode_ordinary
 
+    @cached_property
+    def whole(self):
+        """The tokenizers library's own encoder, loaded for the first text that holds an added token."""
+        from tokenizers import Tokenizer
+
+        whole = Tokenizer.from_str(self.tokenizer_json)
+        whole.no_truncation()
+        whole.no_padding()
+        return whole
+
+    def forget(self) -> None:
+        self.clear()
+        self.characters = 0
+
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
+        if self.characters >= CACHED_CHARACTERS:
+            self.forget()
         packed = struct.pack(f"<{len(ids := self.encode(text))}I", *ids)
         if len(text) < 32:
             self[text] = packed
+            self.characters += len(text)
         return packed
 
     def document(self, text: str) -> bytes:
@@ -100,7 +112,7 @@ class _Encoder(dict):
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> _Encoder:
-    """One encoder for all tasks of a process, so that they share its words."""
+    """One encoder for all tasks of a process; each task forgets its words at the end."""
     return _Encoder(tokenizer_json)
 
 
@@ -142,6 +154,7 @@ def _tokenise(encoder_json, capacity: int, end_id: int):
                     types = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
                     yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at)), *map(pa.array, rest, types)], ["doc_id", "piece", "start", "length", "ids"])
                     rows, size = [], 0
+        encoder.forget()
 
     return run
 
@@ -157,6 +170,8 @@ def _pack(capacity: int, last_round: bool):
             schema = schema or batch.schema
             done = []
             lengths = batch.column("length").to_numpy()
+            # Rows are copied: a slice of the batch would keep all of it in memory for each open sequence.
+            rows = [*zip(*(column.to_pylist() for column in batch.columns))]
             for k in np.argsort(-lengths, kind="stable").tolist():  # long pieces first leave fewer gaps
                 length = int(lengths[k])
                 gap = rule.place(length)
@@ -166,7 +181,7 @@ def _pack(capacity: int, last_round: bool):
                 else:
                     sequence = rule.open[gap].pop()
                     rule.counts[gap] -= 1
-                row = (batch.slice(k, 1), sequence[0], capacity - gap)
+                row = (*rows[k], sequence[0], capacity - gap)
                 if gap == length:
                     done += [*sequence[1], row]
                 else:
@@ -183,9 +198,8 @@ def _pack(capacity: int, last_round: bool):
 
 
 def _rows(rows, schema, names, full: bool) -> pa.RecordBatch:
-    parts, sequence, offset = zip(*rows)
-    table = pa.Table.from_batches(parts, schema).combine_chunks().to_batches()[0]
-    return pa.RecordBatch.from_arrays([*table.columns, pa.array(sequence, pa.int64()), pa.array(offset, pa.int64()), pa.array([full] * len(rows))], names)
+    types = [*schema.types, pa.int64(), pa.int64()]
+    return pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows), types), pa.array([full] * len(rows))], names)
 
 
 def pack_documents(spark: SparkSession, documents: DataFrame, *, tokenizer_file: str | None = None, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -212,6 +226,6 @@ def pack_documents(spark: SparkSession, documents: DataFrame, *, tokenizer_file:
         "packed",
     )
     unfinished = first.where(~F.col("full"))
-    tasks = -(-unfinished.count() // PIECES_PER_TASK) or 1
+    tasks = -(-(unfinished.agg(F.sum("length")).first()[0] or 0) // TOKENS_PER_TASK) or 1
     again = unfinished.select("doc_id", "piece", "start", "length", "ids").repartition(tasks).sortWithinPartitions(F.desc("length")).mapInArrow(_pack(capacity, True), placed)
     return first.where("full").unionByName(again).drop("full")
