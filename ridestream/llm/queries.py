@@ -13,6 +13,7 @@ from ridestream.llm.license_scan import count_words, phrase_places, scan_license
 from ridestream.llm.line_dedup import drop_boilerplate
 from ridestream.llm.nn_descent import near_duplicate_vectors
 from ridestream.llm.packing import pack_documents
+from ridestream.llm.piece_tokens import decode_ids, encode_texts
 from ridestream.llm.suffix_dedup import repeated_passages
 from ridestream.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -101,3 +102,14 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more; the first of each group is kept."""
     found = near_duplicate_vectors(spark, _table(spark, data_dir, "embeddings"), similarity=0.9)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded as SentencePiece ids and decoded again: number of ids, and digests of ids and text."""
+    found = decode_ids(spark, encode_texts(spark, _table(spark, data_dir, "documents")))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
