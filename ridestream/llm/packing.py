@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ridestream.sources.storage import materialize
 
 #: Characters of the words whose tokens a task remembers before it starts afresh.
-CACHED_CHARACTERS = 2_000_000
+CACHED_CHARACTERS = 5_000_000
 #: Tokens of unfinished sequences that one task of the second round packs.
 TOKENS_PER_TASK = 16_000_000
 
@@ -218,13 +218,10 @@ def pack_documents(spark: SparkSession, documents: DataFrame, *, tokenizer_file:
     with open(path, encoding="utf-8") as file:
         tokenizer = spark.sparkContext.broadcast(file.read())
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    piece = f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary"
-    placed = f"{piece}, sequence_id bigint, offset bigint, full boolean"
-    first = materialize(
-        spark,
-        documents.select("doc_id", "text").mapInArrow(_tokenise(tokenizer, capacity, end_id), piece).mapInArrow(_pack(capacity, False), placed),
-        "packed",
-    )
+    placed = f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint, full boolean"
+    tokenise, pack = _tokenise(tokenizer, capacity, end_id), _pack(capacity, False)
+    # Both steps share a Python worker; two calls of mapInArrow would start two for each task.
+    first = materialize(spark, documents.select("doc_id", "text").mapInArrow(lambda batches: pack(tokenise(batches)), placed), "packed")
     unfinished = first.where(~F.col("full"))
     tasks = -(-(unfinished.agg(F.sum("length")).first()[0] or 0) // TOKENS_PER_TASK) or 1
     again = unfinished.select("doc_id", "piece", "start", "length", "ids").repartition(tasks).sortWithinPartitions(F.desc("length")).mapInArrow(_pack(capacity, True), placed)
