@@ -20,6 +20,7 @@ from ridestream.operators import (
     approx,
     clusters,
     demand,
+    dispatch,
     drivers,
     feeds,
     fraud,
@@ -386,6 +387,13 @@ def driver_overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.driver_overlapping_trips(materialize(spark, served, "served-trips"))
 
 
+def nearest_free_drivers(spark: SparkSession, data_dir: str, drivers: int = 3) -> DataFrame:
+    """The nearest drivers who were free at the moment of each ride request."""
+    events = stored_clean_events(spark, data_dir)
+    requests = events.where((F.col("event_type") == "REQUESTED") & ~validation.bad_coordinates(F.col("origin_lat"), F.col("origin_lon")))
+    return dispatch.nearest_free_drivers(spark, requests, stored_clean_points(spark, data_dir), trips.trip_summary(events), drivers)
+
+
 # ---- grid ----------------------------------------------------------------------
 
 

@@ -350,3 +350,21 @@ FROM geo_records
 UNION ALL
 SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "timestampType"
 FROM lifecycle_records"""
+
+TOPIC_SECOND_HALF_SQL = """SELECT * EXCLUDE (rn, n) FROM (
+  SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "timestampType",
+    row_number() OVER (PARTITION BY "partition" ORDER BY "offset") AS rn, count(*) OVER (PARTITION BY "partition") AS n
+  FROM geo_records)
+WHERE rn > n // 2"""
+NEAREST_FREE_DRIVERS_SQL = _both(
+    f"""SELECT event_id, CAST(rank AS INTEGER) AS rank, trip_id, driver_id, distance_km, position_ts FROM (
+  SELECT r.event_id, r.trip_id, p.driver_id, p.event_ts AS position_ts, {_haversine('r.origin_lat', 'r.origin_lon', 'p.lat', 'p.lon')} AS distance_km,
+    row_number() OVER (PARTITION BY r.event_id ORDER BY {_haversine('r.origin_lat', 'r.origin_lon', 'p.lat', 'p.lon')}, p.driver_id) AS rank
+  FROM (SELECT * FROM clean WHERE event_type = 'REQUESTED' AND origin_lat BETWEEN -90 AND 90 AND origin_lon BETWEEN -180 AND 180
+      AND NOT (origin_lat = 0 AND origin_lon = 0)) r
+  JOIN (SELECT *, lead(event_ts) OVER (PARTITION BY driver_id ORDER BY event_ts, event_id) AS next_ts FROM points WHERE driver_id IS NOT NULL) p
+    ON r.event_ts >= p.event_ts AND r.event_ts <= p.event_ts + INTERVAL 30 MINUTE AND r.event_ts < coalesce(p.next_ts, 'infinity'::TIMESTAMP)
+  WHERE NOT EXISTS (SELECT 1 FROM trips t WHERE t.driver_id = p.driver_id AND t.accepted_ts <= r.event_ts
+      AND r.event_ts < coalesce(t.completed_ts, t.cancelled_ts, 'infinity'::TIMESTAMP)))
+WHERE rank <= 3"""
+)

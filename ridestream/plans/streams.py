@@ -31,8 +31,9 @@ from ridestream.operators.feeds import partition_throughput
 from ridestream.plans import tables
 from ridestream.sources.keyed import KeyedTable
 from ridestream.sources.lake import BatchLog, ParquetTable
-from ridestream.sources.storage import new_folder, path_exists
+from ridestream.sources.storage import has_committed_batches, new_folder, path_exists
 from ridestream.sources.topics import (
+    exact_halves,
     from_starting_offsets,
     land_records,
     offset_cuts,
@@ -227,6 +228,45 @@ def topic_read_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.unionByName(life)
 
 
+def _stop_after_first_commit(spark: SparkSession, query, checkpoint: str) -> None:
+    while query.isActive and not has_committed_batches(spark, checkpoint):
+        query.awaitTermination(0.1)
+    query.stop()
+
+
+def topic_resume_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a flow delivers that starts at ``latest``, stops with records unread and resumes from its checkpoint.
+
+    The topic holds the first half of each partition at the start; the rest
+    arrives in four portions, one of them while the flow is down.
+    """
+    records = tables.geo_records(spark, data_dir)
+    landing, checkpoint, out = (new_folder(spark, name) for name in ("landing-latest", "ckpt-latest", "delivered-latest"))
+
+    def start(**trigger):
+        stream = from_starting_offsets(
+            spark, read_topic_folder(spark, landing, max_files_per_trigger=1 if "processingTime" in trigger else None),
+            read_topic_table(spark, landing), "topic.geolocation", "latest", checkpoint,
+        )
+        return stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+    present, rest = split_at(records, exact_halves(records))
+    land_records(present, landing)
+    start(processingTime="0 seconds").stop()  # before anything is committed
+    portions = []
+    for share in (0.25, 1 / 3, 0.5):
+        portion, rest = split_at(rest, offset_cuts(rest, share))
+        portions.append(portion)
+    for portion in portions[:2]:
+        land_records(portion, landing)
+    _stop_after_first_commit(spark, start(processingTime="0 seconds"), checkpoint)
+    land_records(portions[2], landing)
+    _run(start(**AVAILABLE_NOW))
+    land_records(rest, landing)
+    _run(start(**AVAILABLE_NOW))
+    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(out)
+
+
 # ---- idempotent keyed tables -------------------------------------------------------------
 
 _POSITION = ["_ts", "_partition", "_offset"]

@@ -10,8 +10,9 @@ record columns ``key, value, topic, partition, offset, timestamp, timestampType`
 Starting offsets follow the Kafka source: ``earliest``, ``latest``, or a JSON
 map ``{"topic": {"partition": offset}}`` where -2 means earliest and -1
 latest. A requested offset below the first available one starts at the first
-available one (``failOnDataLoss=false``). An existing checkpoint overrides the
-setting.
+available one (``failOnDataLoss=false``). The offsets that a query on a folder
+topic starts from are kept in its checkpoint. They hold for every later run, so
+records from before the start are never delivered, whenever the query stops.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridestream.functions.schemas import TOPIC_RECORD_SCHEMA
-from ridestream.sources.storage import has_committed_batches
+from ridestream.sources.storage import has_committed_batches, path_exists
 
 EARLIEST = -2
 LATEST = -1
@@ -108,6 +109,20 @@ def latest_offsets(records: DataFrame) -> dict[int, int]:
     return {int(r["partition"]): int(r["last"]) for r in rows}
 
 
+def first_offsets(present: DataFrame, topic: str, starting_offsets: str | Mapping) -> dict[int, int]:
+    """First offset to deliver of each partition; one that is not listed is delivered from its beginning."""
+    spec = parse_starting_offsets(starting_offsets, topic)
+    if spec == "earliest":
+        return {}
+    last = latest_offsets(present)
+    wanted = {} if spec == "latest" else spec
+    first = {partition: wanted.get(partition, LATEST) for partition in set(last) | set(wanted)}
+    return {p: last.get(p, -1) + 1 if offset == LATEST else max(offset, 0) for p, offset in first.items()}
+
+
+_STARTS = "partition int, first bigint"
+
+
 def from_starting_offsets(
     spark: SparkSession,
     records: DataFrame,
@@ -116,32 +131,25 @@ def from_starting_offsets(
     starting_offsets: str | Mapping = "earliest",
     checkpoint: str | None = None,
 ) -> DataFrame:
-    """Records delivered when a new query starts at ``starting_offsets``.
+    """Records delivered by a query that first started at ``starting_offsets``.
 
     ``records`` is the (batch or streaming) record flow and ``present`` the
-    batch view of what the topic holds when the query starts. With a
-    checkpoint that has committed batches the setting is ignored, as in Kafka.
+    batch view of what the topic holds now. With a ``checkpoint``, the offsets
+    found at the first start are stored there, and later runs use these instead
+    of the setting, even if the first run stopped before it committed anything.
     """
-    if checkpoint is not None and has_committed_batches(spark, checkpoint):
-        return records
-    spec = parse_starting_offsets(starting_offsets, topic)
-    if spec == "earliest":
+    stored = f"{checkpoint}/first-offsets"
+    if checkpoint and path_exists(spark, f"{stored}/_SUCCESS"):
+        first = {row["partition"]: row["first"] for row in spark.read.schema(_STARTS).parquet(stored).collect()}
+    elif checkpoint and has_committed_batches(spark, checkpoint):
+        return records  # the query was started without this function
+    else:
+        first = first_offsets(present, topic, starting_offsets)
+        if checkpoint:
+            spark.createDataFrame([*first.items()], _STARTS).coalesce(1).write.mode("overwrite").parquet(stored)
+    if not first:
         return records
-    last = latest_offsets(present)
-    if spec == "latest":
-        return records.where(F.col("offset") > F.coalesce(F.element_at(_offsets_map(last), F.col("partition")), F.lit(-1)))
-    first: dict[int, int] = {}
-    for partition in set(last) | set(spec):
-        wanted = spec.get(partition, LATEST)
-        if wanted == EARLIEST:
-            first[partition] = -1
-        elif wanted == LATEST:
-            first[partition] = last.get(partition, -1) + 1
-        else:
-            first[partition] = wanted
-    # Partitions that appear after the start are read from their beginning.
-    start = F.coalesce(F.element_at(_offsets_map(first), F.col("partition")), F.lit(-1).cast("bigint"))
-    return records.where(F.col("offset") >= start)
+    return records.where(F.col("offset") >= F.coalesce(F.element_at(_offsets_map(first), F.col("partition")), F.lit(0)))
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -170,3 +178,21 @@ def split_at(records: DataFrame, cuts: Mapping[int, int]) -> tuple[DataFrame, Da
     """Records up to and including each partition's cut, and the records after it."""
     cut = F.coalesce(F.element_at(_offsets_map(cuts), F.col("partition")), F.lit(-1).cast("bigint"))
     return records.where(F.col("offset") <= cut), records.where(F.col("offset") > cut)
+
+
+def exact_halves(records: DataFrame, width: int = 1 << 16) -> dict[int, int]:
+    """The offset that ends the first half, floor(n / 2) records, of each partition; -1 if that is empty.
+
+    Records are counted by stretches of ``width`` offsets, and only the stretch
+    with the middle is put in order, so no task sorts a whole partition.
+    """
+    stretch = F.floor(F.col("offset") / width)
+    counts = records.groupBy("partition", stretch.alias("stretch")).agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy("partition")
+    before = F.coalesce(F.sum("n").over(whole.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counts = counts.select("partition", "stretch", "n", before.alias("before"), F.floor(F.sum("n").over(whole) / 2).alias("half"))
+    middle = counts.where((F.col("before") < F.col("half")) & (F.col("half") <= F.col("before") + F.col("n")))
+    near = records.select("partition", "offset", stretch.alias("stretch")).join(middle, ["partition", "stretch"])
+    place = F.row_number().over(Window.partitionBy("partition").orderBy("offset")) + F.col("before")
+    ends = near.select("partition", "offset", (place == F.col("half")).alias("last")).where("last").collect()
+    return {row["partition"]: -1 for row in counts.select("partition").distinct().collect()} | {row["partition"]: row["offset"] for row in ends}

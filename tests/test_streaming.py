@@ -12,7 +12,7 @@ from ridestream.sources.jdbc import JdbcTable, append_nonempty
 from ridestream.sources.keyed import KeyedTable
 from ridestream.sources.lake import BatchLog, ParquetTable
 from ridestream.sources.storage import list_folder, new_folder, path_exists
-from ridestream.sources.topics import from_starting_offsets, land_records, read_topic_folder, read_topic_table
+from ridestream.sources.topics import exact_halves, from_starting_offsets, land_records, read_topic_folder, read_topic_table
 from ridestream.streaming import merges
 from ridestream.streaming.stale_trips import newest_reports, stale_trip_reports
 from ridestream.streaming.flows import (
@@ -137,6 +137,35 @@ def test_latest_skips_present_but_reads_later_arrivals(spark):
     assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [5, 6, 7]
 
 
+@pytest.mark.parametrize("stop_early", [True, False])
+def test_latest_holds_after_a_stop_with_files_unread(spark, stop_early):
+    landing, ck, out = new_folder(spark, "landing"), new_folder(spark, "ck"), new_folder(spark, "out")
+    for k in range(4):
+        land(spark, landing, geo_docs(2, start=2 * k), start=2 * k)
+
+    def start(setting, **trigger):
+        present = read_topic_table(spark, landing)
+        stream = from_starting_offsets(spark, read_topic_folder(spark, landing, 1), present, "topic.geolocation", setting, ck)
+        return stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck).trigger(**trigger).start()
+
+    query = start("latest", processingTime="0 seconds")
+    while not stop_early and not query.lastProgress:
+        query.awaitTermination(0.05)
+    query.stop()
+    land(spark, landing, geo_docs(3, start=8), start=8)
+    start("earliest", **AVAILABLE_NOW).awaitTermination()
+    land(spark, landing, geo_docs(1), partition=3)
+    start("latest", **AVAILABLE_NOW).awaitTermination()
+    assert sorted((r.partition, r.offset) for r in spark.read.parquet(out).collect()) == [(0, 8), (0, 9), (0, 10), (3, 0)]
+
+
+def test_exact_halves_of_partitions(spark):
+    offsets = {0: range(5, 12), 1: [3], 2: [0, 7, 900, 5000], 3: range(0, 200, 2)}
+    rows = [record("x", partition=p, offset=o) for p, found in offsets.items() for o in found]
+    wanted = {p: sorted(found)[len(found) // 2 - 1] if len(found) > 1 else -1 for p, found in offsets.items()}
+    assert exact_halves(records_df(spark, rows), width=10) == wanted
+
+
 def test_app_runs_three_flows_and_stops_on_failure(spark):
     geo_landing, lc_landing = new_folder(spark, "geo"), new_folder(spark, "lc")
     land(spark, geo_landing, geo_docs(20))
