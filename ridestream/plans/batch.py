@@ -28,6 +28,7 @@ from ridestream.operators import (
     grid,
     models,
     payments,
+    routing,
     traces,
     trips,
     validation,
@@ -409,6 +410,12 @@ def traffic_speed_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.traffic_speed_map(stored_clean_points(spark, data_dir))
 
 
+def travel_time_to_hot_cells(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Driving time from every grid cell to each of the busiest ones."""
+    points = stored_clean_points(spark, data_dir)
+    return routing.travel_time_to_hot_cells(spark, points, grid.top_hot_cells(points, top))
+
+
 # ---- zones -----------------------------------------------------------------------
 
 
