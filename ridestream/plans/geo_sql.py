@@ -368,3 +368,17 @@ NEAREST_FREE_DRIVERS_SQL = _both(
       AND r.event_ts < coalesce(t.completed_ts, t.cancelled_ts, 'infinity'::TIMESTAMP)))
 WHERE rank <= 3"""
 )
+SURGE_CELLS_SQL = _both(
+    """, asked AS (
+  SELECT CAST(floor(origin_lat * 100) AS INTEGER) AS cell_lat, CAST(floor(origin_lon * 100) AS INTEGER) AS cell_lon,
+    time_bucket(INTERVAL 5 MINUTE, event_ts) - to_minutes(5 * k) AS window_start, count(*) AS requests
+  FROM clean, range(3) r(k)
+  WHERE event_type = 'REQUESTED' AND origin_lat BETWEEN -90 AND 90 AND origin_lon BETWEEN -180 AND 180 AND NOT (origin_lat = 0 AND origin_lon = 0)
+  GROUP BY ALL
+), counted AS (
+  SELECT a.*, window_start + INTERVAL 15 MINUTE AS window_end,
+    (SELECT count(DISTINCT driver_id) FROM points p WHERE floor(p.lat * 100) = a.cell_lat AND floor(p.lon * 100) = a.cell_lon
+      AND p.event_ts >= a.window_start AND p.event_ts < a.window_start + INTERVAL 15 MINUTE) AS drivers
+  FROM asked a)
+SELECT cell_lat, cell_lon, window_start, window_end, requests, drivers, requests > drivers AS surge FROM counted"""
+)

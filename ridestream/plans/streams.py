@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,12 +26,13 @@ from ridestream.functions.schemas import (
     ZONE_ALERT_FIELDS,
     ZONE_ALERT_SCHEMA,
 )
-from ridestream.operators import alerts, fraud, geofence, validation
+from ridestream.functions.text import clean_city
+from ridestream.operators import alerts, demand, fraud, geofence, validation
 from ridestream.operators.feeds import partition_throughput
 from ridestream.plans import tables
 from ridestream.sources.keyed import KeyedTable
 from ridestream.sources.lake import BatchLog, ParquetTable
-from ridestream.sources.storage import has_committed_batches, new_folder, path_exists
+from ridestream.sources.storage import has_committed_batches, materialize, new_folder, path_exists
 from ridestream.sources.topics import (
     exact_halves,
     from_starting_offsets,
@@ -276,11 +277,11 @@ def _with_position(df: DataFrame) -> DataFrame:
     return df.withColumns({"_ts": F.col("timestamp"), "_partition": F.col("partition"), "_offset": F.col("offset")})
 
 
-def _upserted(spark: SparkSession, rows: DataFrame, name: str, keys: list[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _upserted(spark: SparkSession, rows: DataFrame, name: str, key: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Stream rows into a keyed table and read it; rows without a key go to a quarantine folder."""
-    table = KeyedTable(new_folder(spark, name), keys, reduce)
+    table = KeyedTable(new_folder(spark, name), reduce)
     quarantine = BatchLog(f"{table.path}-quarantine")
-    keyed = F.col(keys[0]).isNotNull()
+    keyed = F.col(key).isNotNull()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.where(keyed), batch_id)
@@ -291,7 +292,7 @@ def _upserted(spark: SparkSession, rows: DataFrame, name: str, keys: list[str],
 
 
 def _first_arrivals(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    return _upserted(spark, rows, name, ["event_id"], lambda r: merges.first_per_key(r, "event_id", _POSITION, rows.columns))
+    return _upserted(spark, rows, name, "event_id", lambda r: merges.first_per_key(r, "event_id", _POSITION, rows.columns))
 
 
 def geo_archive_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +311,7 @@ def trip_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state per trip, merged from the clean lifecycle stream."""
     src = topic_stream(spark, data_dir, "lifecycle_records")
     clean = validation.clean_lifecycle_from(validation.lifecycle_prechecks(src), passed_only=True)
-    return merges.trip_state(_upserted(spark, merges.trip_state_rows(clean), "trip-state", ["trip_id"], merges.merge_trip_state))
+    return merges.trip_state(_upserted(spark, merges.trip_state_rows(clean), "trip-state", "trip_id", merges.merge_trip_state))
 
 
 def driver_latest_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,7 +320,32 @@ def driver_latest_location(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = validation.clean_points_from(validation.geo_prechecks(src), passed_only=True)
     rows = clean.where(F.col("driver_id").isNotNull()).select("driver_id", "event_id", "event_ts", "lat", "lon", "trip_id", "status")
     latest = lambda r: merges.latest_per_key(r, "driver_id", F.struct("event_ts", "event_id"), rows.columns)
-    return _upserted(spark, rows, "driver-latest", ["driver_id"], latest).drop("event_id")
+    return _upserted(spark, rows, "driver-latest", "driver_id", latest).drop("event_id")
+
+
+_ARRIVAL = ["timestamp", "partition", "offset"]
+
+
+def _clean_feed(spark: SparkSession, data_dir: str, name: str, columns: list[str], where: Column | None = None) -> DataFrame:
+    """First arrivals of a feed's valid events, kept up to date by a stream that stops half-way and resumes.
+
+    However late or often an event is sent, the table ends up with its earliest
+    arrival, so what is derived from it doesn't depend on the micro-batches.
+    """
+    checks = validation.geo_prechecks if name == "geo_records" else validation.lifecycle_prechecks
+    columns = ["event_id", *columns, *_ARRIVAL]
+    table = KeyedTable(new_folder(spark, f"first-{name}"), lambda rows: merges.first_per_key(rows, "event_id", _ARRIVAL, columns))
+    schemas = []
+
+    def start(records: DataFrame, checkpoint: str):
+        passed = checks(records).where(F.col("failure").isNull()).select(*columns)
+        schemas.append(passed.schema)
+        return passed.writeStream.foreachBatch(table.merge).option("checkpointLocation", checkpoint).trigger(**AVAILABLE_NOW).start()
+
+    _two_phase(spark, data_dir, name, start)
+    # Conditions come last: the first arrival counts, even if only a later copy would meet them.
+    rows = table.read(spark, schemas[0])
+    return (rows if where is None else rows.where(where)).drop(*_ARRIVAL)
 
 
 def payment_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,48 +357,63 @@ def payment_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored = tables.load(spark, data_dir, "payments")
     feed = spark.readStream.schema(stored.schema).parquet(stream_path(spark, tables.table_path(data_dir, "payments")))
-    paid = _upserted(spark, feed, "payments", ["payment_id"], lambda r: merges.first_per_key(r, "payment_id", stored.columns, stored.columns))
+    paid = _upserted(spark, feed, "payments", "payment_id", lambda r: merges.first_per_key(r, "payment_id", stored.columns, stored.columns))
+    points = _clean_feed(spark, data_dir, "geo_records", ["driver_id", "event_ts", "lat", "lon"])
+    return fraud.payments_in_unknown_places(paid, points).select(*stored.columns)
 
-    columns = ["event_id", "driver_id", "event_ts", "lat", "lon", "timestamp", "partition", "offset"]
-    points = KeyedTable(new_folder(spark, "paid-places"), ["event_id"], lambda r: merges.first_per_key(r, "event_id", columns[-3:], columns))
-    schemas = []
 
-    def start(records: DataFrame, checkpoint: str):
-        passed = validation.geo_prechecks(records).where(F.col("failure").isNull()).select(*columns)
-        schemas.append(passed.schema)
-        return passed.writeStream.foreachBatch(points.merge).option("checkpointLocation", checkpoint).trigger(**AVAILABLE_NOW).start()
+# ---- geofence alerts ---------------------------------------------------------------------
 
-    _two_phase(spark, data_dir, "geo_records", start)
-    return fraud.payments_in_unknown_places(paid, points.read(spark, schemas[0])).select(*stored.columns)
 
+def start_zone_alerts(points: DataFrame, registry: DataFrame, log: BatchLog, checkpoint: str):
+    """Publish keyed alerts for streamed clean points in active zones, and withdraw those that turn out wrong.
 
-# ---- geofence alerts ---------------------------------------------------------------------
+    The first arrival of an event counts. Spark's state keeps it per event, and
+    each micro-batch gets the events that it touched. If an event is sent again,
+    its verdict is published again: a record with ``risk_alert`` false withdraws
+    an alert that was raised for a copy that had overtaken the first arrival.
+    """
+    columns = [c for c in points.columns if c not in ("event_id", *_ARRIVAL)]
+    first = F.min_by(F.struct(*columns), F.struct(*_ARRIVAL)).alias("first")
+    arrivals = points.groupBy("event_id").agg(first, F.count(F.lit(1)).alias("arrivals"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Stored, since the batch is read twice and would otherwise be taken through the state twice.
+        current = materialize(batch.sparkSession, batch.select("event_id", "first.*", "arrivals"), "touched-events")
+        raised = geofence.zone_alerts(geofence.geofence_hits(current, registry, keep=("timestamp_utc", "user_id")))
+        again = current.where("arrivals > 1").select(F.col("event_id").alias("source_event_id"), F.col("trip_id").alias("key"))
+        withdrawn = again.join(raised, "source_event_id", "left_anti").withColumn("risk_alert", F.lit(False))
+        both = raised.unionByName(withdrawn, allowMissingColumns=True)
+        log.write(both.select("key", F.to_json(F.struct(*map(F.col, ZONE_ALERT_FIELDS))).alias("value")), batch_id)
+
+    return arrivals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(**AVAILABLE_NOW).start()
+
+
+def standing_zone_alerts(spark: SparkSession, log: BatchLog) -> DataFrame:
+    """The published alerts that were not withdrawn, read back from the alert topic."""
+    cols = ["key", *ZONE_ALERT_FIELDS]
+    published = spark.read.schema("key string, value string, batch_id long").parquet(log.path) if path_exists(spark, log.path) else None
+    if published is None:
+        published = spark.createDataFrame([], "key string, value string, batch_id long")
+    decoded = published.select("key", F.from_json("value", ZONE_ALERT_SCHEMA).alias("a"), "batch_id").select("key", "a.*", "batch_id")
+    newest = merges.latest_per_key(decoded, "source_event_id", F.col("batch_id"), cols).where("risk_alert")
+    return newest.withColumn("zone_id", F.regexp_extract("reason", r"^zone:(-?\d+)$", 1).cast("bigint"))
+
+
+def clean_points_with_arrival(records: DataFrame) -> DataFrame:
+    """Valid GPS points, copies included, with the place of their record in the topic."""
+    return validation.geo_prechecks(records).where(F.col("failure").isNull()).select(
+        "event_id", "trip_id", "user_id", "driver_id", "event_ts", "lat", "lon", "timestamp_utc", *_ARRIVAL
+    )
 
 
 def geofence_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed alerts for streamed GPS points inside active risk zones, one per source event."""
     registry = geofence.clean_registry(tables.risk_zones(spark, data_dir))
-    src = topic_stream(spark, data_dir, "geo_records")
-    points = validation.clean_points_from(validation.geo_prechecks(src), passed_only=True, extra=("timestamp_utc",))
     log = BatchLog(new_folder(spark, "topic-zone-alert"))
-    published = KeyedTable(new_folder(spark, "alerted-events"), ["source_event_id"], lambda r: r.distinct())
-    published_schema = T.StructType([T.StructField("source_event_id", T.StringType())])
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        hits = geofence.geofence_hits(batch.dropDuplicates(["event_id"]), registry, keep=("timestamp_utc", "user_id"))
-        # A point that was sent again in a later batch has had its alert.
-        new = geofence.zone_alerts(hits).join(published.read(spark, published_schema, batch_id), "source_event_id", "left_anti")
-        log.write(new.select("key", F.to_json(F.struct(*map(F.col, ZONE_ALERT_FIELDS))).alias("value"), "source_event_id"), batch_id)
-        written = f"{log.path}/batch_id={batch_id}"
-        if path_exists(spark, written):
-            published.merge(spark.read.parquet(written).select("source_event_id"), batch_id)
-
-    _run(points.writeStream.foreachBatch(publish).option("checkpointLocation", new_folder(spark, "ckpt-zone-alerts")).trigger(**AVAILABLE_NOW).start())
-    stored = merges.read_log(spark, log, T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())]))
-    decoded = stored.select("key", F.from_json("value", ZONE_ALERT_SCHEMA).alias("a")).select("key", "a.*")
-    decoded = decoded.withColumn("zone_id", F.regexp_extract("reason", r"^zone:(-?\d+)$", 1).cast("bigint"))
+    _two_phase(spark, data_dir, "geo_records", lambda src, ck: start_zone_alerts(clean_points_with_arrival(src), registry, log, ck))
     cols = ["key", "event_id", "source_event_id", "source_timestamp_utc", "trip_id", "user_id", "driver_id", "lat", "lon", "risk_alert", "reason", "zone_id", "schema_version"]
-    return merges.first_per_key(decoded, "source_event_id", ["event_id"], cols)
+    return standing_zone_alerts(spark, log).select(*cols)
 
 
 # ---- windowed and joined streams -----------------------------------------------------------
@@ -416,39 +457,29 @@ def partition_throughput_per_minute(spark: SparkSession, data_dir: str) -> DataF
     return windows.combined_throughput(merges.read_log(spark, log, T.StructType.fromDDL(schema)))
 
 
-def geo_lifecycle_stream_join(spark: SparkSession, data_dir: str, watermark: str = "6 hours") -> DataFrame:
-    """GPS points joined with their trip's request, within four hours after it, as a stream-stream join."""
-    geo = topic_stream(spark, data_dir, "geo_records")
-    life = topic_stream(spark, data_dir, "lifecycle_records")
-    points = (
-        validation.clean_points_from(validation.geo_prechecks(geo), passed_only=True)
-        .where(F.col("trip_id") != PLACEHOLDER_TRIP_ID)
-        .withWatermark("event_ts", watermark)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .select(F.col("event_id"), F.col("trip_id").alias("p_trip"), F.col("event_ts"))
-    )
-    requests = (
-        validation.clean_lifecycle_from(validation.lifecycle_prechecks(life), passed_only=True)
-        .where(F.col("event_type") == "REQUESTED")
-        .withWatermark("event_ts", watermark)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .select(
-            F.col("trip_id").alias("r_trip"),
-            F.col("event_ts").alias("requested_ts"),
-            "city",
-            F.upper(F.trim("ride_type")).alias("ride_type"),
-        )
-    )
-    joined = points.join(
-        requests,
-        F.expr("p_trip = r_trip AND event_ts >= requested_ts AND event_ts <= requested_ts + INTERVAL 4 HOURS"),
-    ).select("event_id", F.col("p_trip").alias("trip_id"), "event_ts", "requested_ts", "city", "ride_type")
-    out = new_folder(spark, "geo-lifecycle-join")
-    _run(joined.writeStream.format("parquet").option("path", out).option("checkpointLocation", new_folder(spark, "ckpt-join")).trigger(**AVAILABLE_NOW).start())
-    schema = "event_id string, trip_id string, event_ts timestamp, requested_ts timestamp, city string, ride_type string"
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(out)
+def geo_lifecycle_stream_join(spark: SparkSession, data_dir: str, hours: int = 4) -> DataFrame:
+    """GPS points with their trip's request, sent within some hours after it, from both feeds read as streams.
+
+    The feeds update tables of first arrivals, which are joined as they stand,
+    so a record finds its partners however late it or they come.
+    """
+    points = _clean_feed(spark, data_dir, "geo_records", ["trip_id", "event_ts"], F.col("trip_id") != PLACEHOLDER_TRIP_ID)
+    requests = clean_requests(spark, data_dir).select("trip_id", F.col("event_ts").alias("requested_ts"), "city", "ride_type")
+    since = F.unix_micros("event_ts") - F.unix_micros("requested_ts")
+    return points.join(requests, "trip_id").where(since.between(0, hours * 3_600_000_000)).select("event_id", "trip_id", "event_ts", "requested_ts", "city", "ride_type")
+
+
+def clean_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride requests of the lifecycle feed, read as a stream, with city and ride type in clean form."""
+    fields = ["trip_id", "event_type", "event_ts", "ride_type", "origin_city", "origin_lat", "origin_lon"]
+    rows = _clean_feed(spark, data_dir, "lifecycle_records", fields, F.upper(F.trim("event_type")) == "REQUESTED")
+    return rows.withColumns({"city": clean_city(F.col("origin_city")), "ride_type": F.upper(F.trim("ride_type"))})
+
+
+def surge_cells_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid cells and overlapping quarters of an hour with ride requests, and whether drivers around were fewer."""
+    points = _clean_feed(spark, data_dir, "geo_records", ["driver_id", "event_ts", "lat", "lon"])
+    return demand.surge_cells(clean_requests(spark, data_dir), points)
 
 
 # ---- stateful reports --------------------------------------------------------------------
@@ -458,7 +489,7 @@ def stale_open_trips(spark: SparkSession, data_dir: str, idle_hours: float = 2.0
     """Open trips idle for ``idle_hours`` of event time, each reported when it becomes stale."""
     src = topic_stream(spark, data_dir, "lifecycle_records")
     clean = validation.clean_lifecycle_from(validation.lifecycle_prechecks(src), passed_only=True)
-    table = KeyedTable(new_folder(spark, "stale-trips"), ["trip_id"], newest_reports)
+    table = KeyedTable(new_folder(spark, "stale-trips"), newest_reports)
     reports = stale_trip_reports(clean, idle_hours)
     _run(reports.writeStream.foreachBatch(table.merge).option("checkpointLocation", new_folder(spark, "ckpt-stale")).outputMode("append").trigger(**AVAILABLE_NOW).start())
     return table.read(spark, reports.schema).where("stale").select("trip_id", "last_event_type", "last_event_ts", "events")

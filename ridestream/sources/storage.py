@@ -52,6 +52,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files in a folder."""
+    fs, hpath = _file_system(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling code wrote earlier in this run."""
     fs, hpath = _file_system(spark, path)

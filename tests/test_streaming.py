@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import gps, lifecycle, record, records_df
+from helpers import T0, gps, lifecycle, record, records_df
 from ridestream.operators.alerts import decode_alert
 from ridestream.operators import validation as V
 from ridestream.sources.jdbc import JdbcTable, append_nonempty
@@ -221,7 +221,7 @@ class StaleTrips:
 
     def __init__(self, spark):
         self.spark, self.landing, self.ck, self.landed = spark, new_folder(spark, "landing"), new_folder(spark, "ck"), 0
-        self.table = KeyedTable(new_folder(spark, "stale"), ["trip_id"], newest_reports)
+        self.table = KeyedTable(new_folder(spark, "stale"), newest_reports)
 
     def run(self, *docs):
         rows = [record(d, offset=self.landed + i, seconds=self.landed + i, topic="topic.lifecycle") for i, d in enumerate(docs)]
@@ -261,16 +261,51 @@ def test_stale_trips_over_eleven_days(spark):
 
 
 def test_keyed_table_replay_and_growth(spark):
-    table = KeyedTable(new_folder(spark, "keyed"), ["k"], lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), parts=4)
+    table = KeyedTable(new_folder(spark, "keyed"), lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")))
     batches = [spark.createDataFrame([(k, n) for k in range(20)], "k int, v int") for n in (3, 1, 5)]
     for number, batch in enumerate(batches):
         table.merge(batch, number)
         table.merge(batch, number)
     assert {(r.k, r.v) for r in table.read(spark, batches[0].schema).collect()} == {(k, 5) for k in range(20)}
-    assert len(list_folder(spark, f"{table.path}/version-0")) == 1  # only the marker of success is left
+    assert "batch-0" not in list_folder(spark, table.path)  # merged and no longer needed
     assert table.read(spark, batches[0].schema, before=2).agg(F.max("v")).first()[0] == 3
 
 
+def test_small_batches_leave_a_large_keyed_table_alone(spark):
+    table = KeyedTable(new_folder(spark, "keyed"), lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")))
+    rows = spark.range(200_000).selectExpr("id k", "id % 7 v")
+    table.merge(rows, 0)
+    for number in (1, 2, 3):
+        table.merge(spark.createDataFrame([(number, 100 + number)], "k long, v long"), number)
+        if number == 2:  # another process goes on after a crash and runs the batch again
+            table = KeyedTable(table.path, table.reduce)
+            table.merge(spark.createDataFrame([(number, 100 + number)], "k long, v long"), number)
+    assert sorted(list_folder(spark, table.path)) == ["batch-0", "batch-1", "batch-2", "batch-3"]
+    found = table.read(spark, rows.schema)
+    assert found.count() == 200_000 and sorted(r.k for r in found.where("v > 100").collect()) == [1, 2, 3]
+
+
+def test_first_arrival_decides_about_a_zone_alert(spark):
+    from ridestream.plans.streams import clean_points_with_arrival, standing_zone_alerts, start_zone_alerts
+
+    corners = [(4.0, -75.0), (4.0, -74.0), (5.0, -74.0), (5.0, -75.0)]
+    registry = spark.createDataFrame(
+        [(1, 3, [dict(lat=a, lon=b) for a, b in corners], T0)], "zone_id long, risk_level int, ring array<struct<lat: double, lon: double>>, active_from timestamp"
+    ).withColumn("active_to", F.lit(None).cast("timestamp"))
+    log, landing, ck = BatchLog(new_folder(spark, "alerts")), new_folder(spark, "landing"), new_folder(spark, "ck")
+
+    def arrive(*found):
+        """Records as event id, whether inside the zone, and place in the topic."""
+        docs = [(record(gps(e, "2026-03-03T12:00:00Z", lat=4.6 if inside else 9.0), offset=at, seconds=at)) for e, inside, at in found]
+        land_records(records_df(spark, docs), landing)
+        start_zone_alerts(clean_points_with_arrival(read_topic_folder(spark, landing)), registry, log, ck).awaitTermination()
+        return sorted(r.source_event_id for r in standing_zone_alerts(spark, log).collect())
+
+    assert arrive(("in", True, 10), ("out, then in", False, 11), ("overtaken", True, 30)) == ["in", "overtaken"]
+    assert arrive(("out, then in", True, 40), ("in", False, 41), ("overtaken", False, 12), ("in late", False, 50)) == ["in"]
+    assert arrive(("in late", True, 13), ("overtaken", True, 60)) == ["in", "in late"]
+
+
 def test_throughput_counts_a_partition_that_lags(spark):
     from ridestream.operators.feeds import partition_throughput
     from ridestream.streaming.windows import combined_throughput
