@@ -82,3 +82,14 @@ def partition_throughput(checked: DataFrame) -> DataFrame:
         F.count(F.when(F.col("failure").isNotNull(), 1)).alias("bad_records"),
         F.max(lateness).alias("max_lateness_s"),
     )
+
+
+def copies_that_differ(topic: DataFrame, archive: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct values of ``columns`` that the two hold in different numbers, with ``topic_copies`` and ``archive_copies``.
+
+    Nulls equal nulls and NaN equals NaN. Copies are counted before the shuffle, so very frequent rows are no burden.
+    """
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    both = topic.select(*columns, one.alias("t"), none.alias("a")).unionByName(archive.select(*columns, none.alias("t"), one.alias("a")))
+    counts = both.groupBy(*columns).agg(F.sum("t").alias("topic_copies"), F.sum("a").alias("archive_copies"))
+    return counts.where("topic_copies <> archive_copies")

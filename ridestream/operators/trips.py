@@ -8,6 +8,8 @@ aggregate or join over that summary.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -319,3 +321,20 @@ def rank_within(df: DataFrame, part: list[str], order: list[Column], limit: int)
     """Top ``limit`` rows per group by ``order``; the rank filter is pushed before the shuffle."""
     w = Window.partitionBy(*part).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
+
+
+def revenue_with_subtotals(summary: DataFrame) -> DataFrame:
+    """Rides and revenue per currency at every level of detail, from city, ride type and day down to the total.
+
+    ``level`` names the columns that a row is split by. Rides are added up at
+    the finest level first, so the levels above copy groups, not trips.
+    """
+    paid = summary.where((F.col("final_state") == "COMPLETED") & (F.col("final_price") > 0) & (F.col("final_price") < float("inf")))
+    split = ["city", "ride_type", "ride_date"]
+    finest = paid.groupBy("currency", "city", "ride_type", F.to_date("completed_ts").alias("ride_date")).agg(
+        F.count(F.lit(1)).alias("rides"), F.sum("final_price").alias("revenue")
+    )
+    levels = [["currency", *chosen] for size in range(len(split) + 1) for chosen in combinations(split, size)]
+    named = F.concat_ws(",", *(F.when(F.grouping(column) == 0, column) for column in split))
+    every = finest.groupingSets(levels, "currency", *split).agg(F.sum("rides").alias("rides"), F.sum("revenue").alias("revenue"), named.alias("named"))
+    return every.select(F.when(F.col("named") == "", "total").otherwise(F.col("named")).alias("level"), "currency", *split, "rides", "revenue")

@@ -19,6 +19,7 @@ from ridestream.operators import (
     alerts,
     approx,
     clusters,
+    companions,
     demand,
     dispatch,
     drivers,
@@ -324,6 +325,20 @@ def distinct_riders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.distinct_riders_approx(clean_events(spark, data_dir))
 
 
+def riders_by_date_range(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Distinct riders per city over any range of days, answered from stored daily summaries.
+
+    Each day is a folder of its own at ``path``, so a new day is added without touching the others.
+    """
+    path = path or new_folder(spark, "daily-riders")
+    write_replacing_partitions(approx.daily_rider_summaries(clean_events(spark, data_dir)), path, "day")
+    return approx.riders_by_date_range(spark.read.schema("city string, requests bigint, riders binary, day date").parquet(path))
+
+
+def revenue_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.revenue_with_subtotals(summary(spark, data_dir))
+
+
 def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.price_quantiles_approx(summary(spark, data_dir))
 
@@ -395,6 +410,11 @@ def nearest_free_drivers(spark: SparkSession, data_dir: str, drivers: int = 3) -
     return dispatch.nearest_free_drivers(spark, requests, stored_clean_points(spark, data_dir), trips.trip_summary(events), drivers)
 
 
+def drivers_travelling_together(spark: SparkSession, data_dir: str, max_m: float = 500.0, min_minutes: int = 2) -> DataFrame:
+    positions = stored_clean_points(spark, data_dir)
+    return companions.drivers_travelling_together(positions, max_m, min_minutes)
+
+
 # ---- grid ----------------------------------------------------------------------
 
 

@@ -382,3 +382,21 @@ SURGE_CELLS_SQL = _both(
   FROM asked a)
 SELECT cell_lat, cell_lon, window_start, window_end, requests, drivers, requests > drivers AS surge FROM counted"""
 )
+_GEO_FIELDS = GEO_COLUMNS.removesuffix(", kafka_ts")
+ARCHIVE_TOPIC_AUDIT_SQL = f"""WITH archive AS ({GEO_ARCHIVE_EXACTLY_ONCE_SQL}), topic AS ({GEO_EVENTS_SQL})
+SELECT {_GEO_FIELDS}, CAST(sum(t) AS BIGINT) AS topic_copies, CAST(sum(a) AS BIGINT) AS archive_copies
+FROM (SELECT *, 1 AS t, 0 AS a FROM topic UNION ALL SELECT *, 0, 1 FROM archive)
+GROUP BY {_GEO_FIELDS} HAVING sum(t) <> sum(a)"""
+DRIVERS_TRAVELLING_TOGETHER_SQL = _geo(
+    f""", placed AS (
+  SELECT driver_id, date_trunc('minute', event_ts) AS minute, arg_max(lat, (event_ts, event_id)) AS lat, arg_max(lon, (event_ts, event_id)) AS lon
+  FROM points WHERE driver_id IS NOT NULL GROUP BY ALL
+), close AS (
+  SELECT a.driver_id AS driver_a, b.driver_id AS driver_b, a.minute, 1000 * {_haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS m
+  FROM placed a JOIN placed b ON a.minute = b.minute AND a.driver_id < b.driver_id
+  WHERE 1000 * {_haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= 500
+), runs AS (
+  SELECT *, epoch(minute) / 60 - row_number() OVER (PARTITION BY driver_a, driver_b ORDER BY minute) AS run FROM close)
+SELECT driver_a, driver_b, min(minute) AS first_minute, max(minute) AS last_minute, count(*) AS minutes, max(m) AS max_distance_m
+FROM runs GROUP BY driver_a, driver_b, run HAVING count(*) >= 2"""
+)

@@ -208,3 +208,10 @@ FROM (SELECT *, (event_ts, CASE event_type WHEN 'REQUESTED' THEN 0 WHEN 'ACCEPTE
       WHEN 'CANCELLED' THEN 3 WHEN 'COMPLETED' THEN 4 END, event_id) AS k FROM clean)
 GROUP BY trip_id"""
 )
+REVENUE_WITH_SUBTOTALS_SQL = _with(
+    f"""SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(city) = 0 THEN 'city' END, CASE WHEN grouping(ride_type) = 0 THEN 'ride_type' END,
+    CASE WHEN grouping(ride_date) = 0 THEN 'ride_date' END), ''), 'total') AS level,
+  currency, city, ride_type, ride_date, count(*) AS rides, sum(final_price) AS revenue
+FROM (SELECT *, CAST(completed_ts AS DATE) AS ride_date FROM trips WHERE final_state = 'COMPLETED' AND {_finite_positive('final_price')})
+GROUP BY currency, CUBE (city, ride_type, ride_date)"""
+)

@@ -28,7 +28,7 @@ from ridestream.functions.schemas import (
 )
 from ridestream.functions.text import clean_city
 from ridestream.operators import alerts, demand, fraud, geofence, validation
-from ridestream.operators.feeds import partition_throughput
+from ridestream.operators.feeds import copies_that_differ, partition_throughput
 from ridestream.plans import tables
 from ridestream.sources.keyed import KeyedTable
 from ridestream.sources.lake import BatchLog, ParquetTable
@@ -301,6 +301,13 @@ def geo_archive_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return _first_arrivals(spark, rows, "geo-archive-merge").select(*GEO_EVENTS_COLUMNS)
 
 
+def archive_topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that the stored exactly-once GPS archive holds in another number than the topic."""
+    archive = geo_archive_exactly_once(spark, data_dir)
+    fields = [c for c in GEO_EVENTS_COLUMNS if c != "kafka_ts"]
+    return copies_that_differ(parse_geolocation(tables.geo_records(spark, data_dir)), archive, fields)
+
+
 def lifecycle_archive_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifecycle archive keyed by event id: the earliest arrival of each event."""
     rows = lifecycle_events(_with_position(topic_stream(spark, data_dir, "lifecycle_records")), keep=_POSITION)

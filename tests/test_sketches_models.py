@@ -3,6 +3,7 @@
 import math
 import os
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -29,6 +30,21 @@ def test_distinct_riders_within_tolerance(spark, data_root, scale):
         assert abs(g.riders_estimate - r.riders) <= (2 if r.riders < 40 else 0.05 * r.riders)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_riders_of_every_range_of_days(spark, data_root, scale):
+    d = os.path.join(data_root, scale)
+    riders = defaultdict(lambda: defaultdict(list))
+    for r in batch.clean_events(spark, d).where("event_type = 'REQUESTED' and user_id is not null").select("city", F.to_date("event_ts").alias("day"), "user_id").collect():
+        riders[r.city][r.day].append(r.user_id)
+    got = {(r.city, r.first_day, r.last_day): r for r in batch.riders_by_date_range(spark, d).collect()}
+    assert len(got) == sum(len(days) * (len(days) + 1) // 2 for days in riders.values())
+    for (city, first, last), row in got.items():
+        found = [rider for day, some in riders[city].items() if first <= day <= last for rider in some]
+        exact = len({*found})
+        assert row.requests == len(found)
+        assert abs(row.riders_estimate - exact) <= (2 if exact < 40 else 0.05 * exact)
+
+
 def _rank_ok(values, got, q):
     values = sorted(values)
     n = len(values)
