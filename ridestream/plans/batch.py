@@ -30,6 +30,7 @@ from ridestream.operators import (
     models,
     payments,
     routing,
+    simplify,
     traces,
     trips,
     validation,
@@ -358,6 +359,10 @@ def trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.trip_distance(stored_clean_points(spark, data_dir))
 
 
+def simplified_gps_traces(spark: SparkSession, data_dir: str, tolerance_m: float = 25.0) -> DataFrame:
+    return simplify.simplified_gps_traces(spark, stored_clean_points(spark, data_dir), tolerance_m)
+
+
 def speed_anomaly_points(spark: SparkSession, data_dir: str, max_kmh: float = 200.0) -> DataFrame:
     return traces.speed_anomaly_points(stored_clean_points(spark, data_dir), max_kmh)
 
