@@ -27,11 +27,6 @@ LICENSES = (
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd) license", "bsd 3 clause"),
     ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd) license", "bsd 4 clause"),
     ("0bsd", "bsd", r"(?:zero clause bsd|bsd zero clause) license", "0bsd"),
-    ("gpl-2.0", "general public", r"gnu general public license (?:as published by the free software foundation )?(?:version |v ?)2(?: 0)?", "gpl 2 0"),
-    ("gpl-3.0", "general public", r"gnu general public license (?:as published by the free software foundation )?(?:version |v ?)3(?: 0)?", "gpl 3 0"),
-    ("lgpl-2.1", "general public", r"gnu lesser general public license (?:version |v ?)2 1", "lgpl 2 1"),
-    ("lgpl-3.0", "general public", r"gnu lesser general public license (?:version |v ?)3(?: 0)?", "lgpl 3 0"),
-    ("agpl-3.0", "general public", r"gnu affero general public license(?: (?:version |v ?)3(?: 0)?)?", "agpl 3 0"),
     ("gfdl", "documentation", r"gnu free documentation license", "gfdl 1 3"),
     ("mpl-1.1", "mozilla", r"mozilla public license (?:version |v ?)?1 1", "mpl 1 1"),
     ("mpl-2.0", "mozilla", r"mozilla public license (?:version |v ?)?2 0", "mpl 2 0"),
@@ -54,6 +49,33 @@ LICENSES = (
     ("public-domain", "public domain", r"(?:dedicated to|placed in(?:to)?|released into) the public domain", "public domain"),
 )
 
+#: Licences of the GNU project: label, full name, short name, the version as a pattern, identifier and address.
+GNU_LICENSES = (
+    ("gpl-1.0", "gnu general public license", "gpl", "1(?: 0)?", "gpl 1 0"),
+    ("gpl-2.0", "gnu general public license", "gpl", "2(?: 0)?", "gpl 2 0"),
+    ("gpl-3.0", "gnu general public license", "gpl", "3(?: 0)?", "gpl 3 0"),
+    ("lgpl-2.0", "gnu (?:library|lesser) general public license", "lgpl", "2(?: 0)?(?! 1 )", "lgpl 2 0"),
+    ("lgpl-2.1", "gnu lesser general public license", "lgpl", "2 1", "lgpl 2 1"),
+    ("lgpl-3.0", "gnu lesser general public license", "lgpl", "3(?: 0)?", "lgpl 3 0"),
+    ("agpl-3.0", "gnu affero general public license", "agpl", "3(?: 0)?", "agpl 3 0"),
+)
+
+#: Addresses of licence texts outside opensource.org, as label, keyword and words.
+ADDRESSES = (
+    ("apache-2.0", "apache org", "apache org licenses license 2 0"),
+    ("apache-1.1", "apache org", "apache org licenses license 1 1"),
+    ("cc0-1.0", "creativecommons", "creativecommons org publicdomain zero 1 0"),
+    ("public-domain", "creativecommons", "creativecommons org publicdomain mark 1 0"),
+    ("mpl-2.0", "mozilla org", "mozilla org (?:en us )?mpl 2 0"),
+    ("mpl-1.1", "mozilla org", "mozilla org (?:en us )?mpl 1 1"),
+    ("epl-2.0", "eclipse org", "eclipse org (?:org )?(?:legal|documents) epl (?:2 0|v20)"),
+    ("epl-1.0", "eclipse org", "eclipse org (?:org )?(?:legal|documents) epl (?:1 0|v10)"),
+    ("bsl-1.0", "boost org", "boost org license 1 0"),
+    ("unlicense", "unlicense org", "unlicense org"),
+    ("ofl-1.1", "scripts sil org", "scripts sil org ofl"),
+    ("wtfpl", "wtfpl net", "wtfpl net"),
+)
+
 #: Elements of Creative Commons licences, and how their names spell them.
 CC_ELEMENTS = (
     ("by", "attribution"),
@@ -70,6 +92,9 @@ NOTICES = (
     ("mit", "free of charge", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms"),
     ("isc", "with or without fee", r"permission to use copy modify and or distribute this software for any purpose with or without fee"),
+    ("gpl", "general public", r"gnu general public license"),
+    ("lgpl", "general public", r"gnu (?:lesser|library) general public license"),
+    ("agpl", "general public", r"gnu affero general public license"),
     ("gpl", "free software", r"this program is free software you can redistribute it and or modify it"),
     ("copyright", "copyright", r"copyright (?:c )?(?:19|20)\d\d"),
     ("reserved", "rights reserved", r"(?:all|some|no) rights reserved"),
@@ -88,6 +113,16 @@ def license_rules() -> list[Rule]:
             Rule(label, keyword, name, 2),
             Rule(label, "opensource org", rf"opensource org licenses? {identifier}", 2),
         ]
+    for label, name, short, version, identifier in GNU_LICENSES:
+        published = "(?: as published by the free software foundation)?"
+        rules += [
+            Rule(label, "spdx", rf"spdx license identifier {identifier}(?: only| or later)?", 0),
+            Rule(label, "general public", rf"{name}{published}(?: either)?(?: version| v)? ?{version}", 2),
+            Rule(label, "general public", rf"version {version} of the {name}", 2),
+            Rule(label, "gpl", rf"(?:gnu )?{short}(?: version| license version| v|v)? ?{version}", 2),
+            Rule(label, "gnu org", rf"gnu org (?:licenses|licences)(?: old licenses)? {identifier}", 2),
+        ]
+    rules += [Rule(label, keyword, words, 2) for label, keyword, words in ADDRESSES]
     for element, name in CC_ELEMENTS:
         words = element.replace("-", " ")
         for version in CC_VERSIONS:

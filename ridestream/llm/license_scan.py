@@ -18,6 +18,24 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MATCH = "array<struct<begin:int,end:int,priority:int,label:string>>"
 
 
+#: Matches that are collected before they are put aside; appending to one long array would copy it each time.
+_BLOCK = 200
+
+
+def _nothing() -> Column:
+    return F.struct(F.array().cast(f"array<{_MATCH}>").alias("full"), F.array().cast(_MATCH).alias("last"))
+
+
+def _append(found: Column, match: Column) -> Column:
+    room = F.size(found["last"]) < _BLOCK
+    full = F.when(room, found["full"]).otherwise(F.concat(found["full"], F.array(found["last"])))
+    return F.struct(full.alias("full"), F.when(room, F.concat(found["last"], F.array(match))).otherwise(F.array(match)).alias("last"))
+
+
+def _all(found: Column) -> Column:
+    return F.concat(F.flatten(found["full"]), found["last"])
+
+
 def _once(value: Column) -> Column:
     """Compute a value once per row; without the generator Spark repeats it wherever it is used, loops included."""
     return F.explode(F.array(value))
@@ -36,26 +54,39 @@ def _intervals(text: Column, rule: Column) -> Column:
     """Where the rule's pattern matches: the lengths of what lies between matches and of the matches add up."""
     found = F.regexp_extract_all(text, rule["pattern"], F.lit(0))
     gaps = F.transform(F.call_function("split", text, rule["pattern"]), F.length)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_MATCH).alias("matches"))
+    start = F.struct(F.lit(0).alias("at"), _nothing().alias("matches"))
 
     def add(state: Column, pair: Column) -> Column:
         begin = state["at"] + pair["gap"]
         end = begin + F.length(pair["match"])
         match = F.struct(begin.alias("begin"), end.alias("end"), rule["priority"].alias("priority"), rule["label"].alias("label"))
-        return F.struct(end.alias("at"), F.concat(state["matches"], F.array(match)).alias("matches"))
+        return F.struct(end.alias("at"), _append(state["matches"], match).alias("matches"))
 
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-    return F.aggregate(pairs, start, add, lambda state: state["matches"])
+    return F.aggregate(pairs, start, add, lambda state: _all(state["matches"]))
 
 
-def _outermost(matches: Column) -> Column:
-    """Drop matches inside others of the same or a better priority; of equal intervals the better rule stays."""
+def outermost(matches: Column) -> Column:
+    """Drop matches inside others of the same or a better priority; of equal intervals the better rule stays.
+
+    Matches are taken by their begin, longer ones first, so whatever holds a
+    match comes before it. For each priority it is enough to know the match
+    that reaches farthest, so matches are not compared in pairs.
+    """
+    ordered = F.array_sort(F.transform(matches, lambda m: F.struct(m["begin"].alias("begin"), (-m["end"]).alias("back"), m["priority"].alias("priority"), m["label"].alias("label"))))
+    reach = F.transform(F.array_distinct(F.transform(matches, lambda m: m["priority"])), lambda p: F.struct(p.alias("priority"), F.lit(-1).alias("end"), F.lit(-1).alias("begin")))
+    start = F.struct(reach.alias("reach"), _nothing().alias("kept"))
 
-    def beaten(x: Column, y: Column) -> Column:
-        larger = (y["end"] - y["begin"]) > (x["end"] - x["begin"])
-        return (y["begin"] <= x["begin"]) & (y["end"] >= x["end"]) & ((y["priority"] < x["priority"]) | ((y["priority"] == x["priority"]) & larger))
+    def add(state: Column, m: Column) -> Column:
+        end = -m["back"]
+        match = F.struct(m["begin"].alias("begin"), end.alias("end"), m["priority"].alias("priority"), m["label"].alias("label"))
+        larger = lambda r: (r["end"] > end) | ((r["end"] == end) & (r["begin"] < m["begin"]))
+        beaten = F.exists(state["reach"], lambda r: ((r["priority"] < m["priority"]) & (r["end"] >= end)) | ((r["priority"] == m["priority"]) & larger(r)))
+        own = F.struct(m["priority"].alias("priority"), end.alias("end"), m["begin"].alias("begin"))
+        farther = F.transform(state["reach"], lambda r: F.when((r["priority"] == m["priority"]) & (end > r["end"]), own).otherwise(r))
+        return F.struct(farther.alias("reach"), F.when(beaten, state["kept"]).otherwise(_append(state["kept"], match)).alias("kept"))
 
-    return F.filter(matches, lambda x: ~F.exists(matches, lambda y: beaten(x, y)))
+    return F.when(F.size(matches) < 2, matches).otherwise(F.aggregate(ordered, start, add, lambda state: _all(state["kept"])))
 
 
 def plain_words(text: Column) -> Column:
@@ -94,4 +125,4 @@ def scan_licenses(documents: DataFrame, rules: list[Rule] | None = None) -> Data
     held = F.filter(_rule_table(license_rules() if rules is None else rules), lambda group: F.contains(F.col("words"), group["keyword"]))
     found = F.flatten(F.transform(F.flatten(F.transform(held, lambda group: group["rules"])), lambda rule: _intervals(F.col("words"), rule)))
     plain = documents.drop("words", "matches").select("*", _once(plain_words(F.coalesce("text", F.lit("")))).alias("words"))
-    return plain.select("*", _once(found).alias("all_matches")).withColumn("matches", _outermost(F.col("all_matches"))).drop("all_matches")
+    return plain.select("*", _once(found).alias("all_matches")).withColumn("matches", outermost(F.col("all_matches"))).drop("all_matches")
