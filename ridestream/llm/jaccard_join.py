@@ -165,7 +165,8 @@ def jaccard_groups(spark: SparkSession, documents: DataFrame, *, n: int = 5, per
     fewer than ``n`` words has one n-gram, the whole of it. Returns ``doc_id,
     n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead
     to, one row per row of ``documents``. Texts that are null or without words
-    have no n-grams and are linked with nothing.
+    have no n-grams and are linked with nothing. A row without an id never names
+    a group, but belongs to that of the documents with the same n-grams.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     orders = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** PIVOTS)) if percent < 100 else 1
@@ -174,7 +175,7 @@ def jaccard_groups(spark: SparkSession, documents: DataFrame, *, n: int = 5, per
     )
     same = materialize(
         spark,
-        sketch.where("n_shingles > 0").groupBy("key", "check").agg(F.min(F.struct("doc_id", "n_shingles", "regions")).alias("first")).select("key", "check", "first.*"),
+        sketch.where("n_shingles > 0").groupBy("key", "check").agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "n_shingles", "regions"))).alias("first")).select("key", "check", "first.*"),
         "distinct-sets",
     )
     regions = same.select("doc_id", F.explode("regions").alias("region"))

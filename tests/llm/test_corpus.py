@@ -101,6 +101,14 @@ def test_jaccard_groups_against_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(sets[d]), group[d]) for d in sets}
 
 
+def test_rows_without_an_id_leave_groups_whole(spark):
+    words = prose(100).split()
+    near = " ".join([*words[:-1], "changed"])
+    rows = [(None, " ".join(words)), (5, " ".join(words)), (3, near), (4, " ".join(words)), (None, near), (None, prose(50)), (9, prose(50))]
+    found = [(r.doc_id, r.component_id) for r in jaccard_groups(spark, texts(spark, rows)).collect()]
+    assert sorted(found, key=repr) == sorted([(None, 3), (5, 3), (3, 3), (4, 3), (None, 3), (None, None), (9, 9)], key=repr)
+
+
 def test_large_region_is_joined_exactly():
     rng = np.random.default_rng(4)
     sets = []
