@@ -29,6 +29,7 @@ from ridestream.operators import (
     grid,
     models,
     payments,
+    routes,
     routing,
     simplify,
     traces,
@@ -441,6 +442,10 @@ def travel_time_to_hot_cells(spark: SparkSession, data_dir: str, top: int = 20)
     return routing.travel_time_to_hot_cells(spark, points, grid.top_hot_cells(points, top))
 
 
+def typical_routes(spark: SparkSession, data_dir: str, min_cells: int = 3, min_trips: int = 3) -> DataFrame:
+    return routes.typical_routes(spark, clean_points(spark, data_dir), min_cells, min_trips)
+
+
 # ---- zones -----------------------------------------------------------------------
 
 

@@ -400,3 +400,25 @@ DRIVERS_TRAVELLING_TOGETHER_SQL = _geo(
 SELECT driver_a, driver_b, min(minute) AS first_minute, max(minute) AS last_minute, count(*) AS minutes, max(m) AS max_distance_m
 FROM runs GROUP BY driver_a, driver_b, run HAVING count(*) >= 2"""
 )
+TYPICAL_ROUTES_SQL = _geo(
+    """, placed AS (
+  SELECT trip_id, event_ts, event_id, CAST(floor(lat * 100) AS INTEGER) AS cell_lat, CAST(floor(lon * 100) AS INTEGER) AS cell_lon FROM real_points
+), moves AS (
+  SELECT *, lag(cell_lat) OVER w AS from_lat, lag(cell_lon) OVER w AS from_lon FROM placed WINDOW w AS (PARTITION BY trip_id ORDER BY event_ts, event_id)
+), entered AS (
+  SELECT *, sum(CASE WHEN abs(cell_lat - from_lat) > 1 OR abs(cell_lon - from_lon) > 1 THEN 1 ELSE 0 END)
+      OVER (PARTITION BY trip_id ORDER BY event_ts, event_id) AS piece
+  FROM moves WHERE from_lat IS NULL OR cell_lat <> from_lat OR cell_lon <> from_lon
+), paths AS (
+  SELECT trip_id, list({'cell_lat': cell_lat, 'cell_lon': cell_lon} ORDER BY event_ts, event_id) AS path FROM entered GROUP BY trip_id, piece
+), starts AS (
+  SELECT trip_id, path, unnest(range(1, len(path) + 1)) AS first FROM paths
+), parts AS (
+  SELECT trip_id, path, first, unnest(range(first + 2, len(path) + 1)) AS last FROM starts
+), shared AS (
+  SELECT path[first:last] AS cells, count(DISTINCT trip_id) AS trips FROM parts GROUP BY ALL HAVING count(DISTINCT trip_id) >= 3
+), covered AS (
+  SELECT cells[1:len(cells) - 1] AS cells, trips FROM shared UNION SELECT cells[2:] AS cells, trips FROM shared
+)
+SELECT cells, CAST(len(cells) AS INTEGER) AS n_cells, trips FROM shared ANTI JOIN covered USING (cells, trips)"""
+)
