@@ -426,30 +426,22 @@ def geofence_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- windowed and joined streams -----------------------------------------------------------
 
 
-def _run_update_mode(spark: SparkSession, rows: DataFrame, name: str) -> str | None:
-    """Run an aggregation in update mode into a batch log; the log's path, or None when nothing was written."""
-    log = BatchLog(new_folder(spark, name))
-    query = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id))
-        .option("checkpointLocation", new_folder(spark, f"ckpt-{name}"))
-        .trigger(**AVAILABLE_NOW)
-        .start()
-    )
-    _run(query)
-    return log.path if path_exists(spark, log.path) else None
+def points_per_minute_windowed(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
+    """Points and distinct drivers per one-minute event-time window and status, as they stand at the end of the feed.
 
+    An append-only feed of closed windows is written beside them, to Parquet
+    files, and goes on from its checkpoint after a stop half-way.
+    """
+    closed = new_folder(spark, "closed-minutes")
 
-def points_per_minute_windowed(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
-    """Points and distinct drivers per one-minute event-time window and status, as final values."""
-    src = topic_stream(spark, data_dir, "geo_records")
-    clean = validation.clean_points_from(validation.geo_prechecks(src), passed_only=True)
-    path = _run_update_mode(spark, windows.point_counts(clean, watermark), "points-per-minute")
-    schema = "window_start timestamp, window_end timestamp, status string, points bigint, drivers bigint"
-    if path is None:
-        return spark.createDataFrame([], schema)
-    final = windows.latest_window_values(spark.read.parquet(path), ["window_start", "status"], ["window_end", "points", "drivers"])
-    return final.select("window_start", "window_end", "status", "points", "drivers")
+    def start(records: DataFrame, checkpoint: str):
+        clean = validation.clean_points_from(validation.geo_prechecks(records), passed_only=True)
+        feed = windows.point_counts(clean, watermark).writeStream.format("parquet").option("path", closed)
+        return feed.option("checkpointLocation", checkpoint).trigger(**AVAILABLE_NOW).start()
+
+    _two_phase(spark, data_dir, "geo_records", start)
+    points = _clean_feed(spark, data_dir, "geo_records", ["driver_id", "event_ts", "status"])
+    return windows.current_point_counts(points.withColumn("status", F.upper(F.trim("status"))))
 
 
 def partition_throughput_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:

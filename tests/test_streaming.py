@@ -254,6 +254,21 @@ def test_completion_that_comes_a_batch_late_is_not_stale(spark):
     assert trips.run(late, lifecycle("c1", "REQUESTED", "2026-03-03T13:00:00Z", trip="C")) == []
 
 
+def test_completion_that_comes_a_day_late_withdraws_the_report(spark):
+    trips = StaleTrips(spark)
+    started = lifecycle("a1", "STARTED", "2026-03-03T10:00:00Z", trip="A")
+    assert trips.run(started, lifecycle("b1", "COMPLETED", "2026-03-04T12:00:00Z", trip="B")) == [("A", "STARTED", 1)]
+    assert trips.run(lifecycle("a0", "REQUESTED", "2026-03-03T09:50:00Z", trip="A")) == [("A", "STARTED", 2)]
+    assert trips.run(lifecycle("a2", "COMPLETED", "2026-03-03T10:20:00Z", trip="A")) == []
+
+
+def test_old_trip_is_reported_and_withdrawn(spark):
+    trips = StaleTrips(spark)
+    trips.run(lifecycle("b1", "COMPLETED", "2026-03-14T12:00:00Z", trip="B"))
+    assert trips.run(lifecycle("a1", "STARTED", "2026-03-03T10:00:00Z", trip="A")) == [("A", "STARTED", 1)]
+    assert trips.run(lifecycle("a2", "COMPLETED", "2026-03-03T10:20:00Z", trip="A")) == []
+
+
 def test_stale_trips_over_eleven_days(spark):
     trips = StaleTrips(spark)
     trips.run(lifecycle("a1", "REQUESTED", "2026-03-01T10:00:00Z", trip="A"), lifecycle("b1", "REQUESTED", "2026-03-12T10:00:00Z", trip="B"))
@@ -347,6 +362,21 @@ def test_append_windows_emitted_once_after_watermark(spark):
     assert run() == [(0, 2), (1, 1), (2, 1)]
 
 
+def test_minute_counts_follow_first_arrivals_however_late(spark):
+    from ridestream.plans.streams import points_per_minute_windowed
+
+    folder = new_folder(spark, "tables")
+    docs = [
+        gps("e1", "2026-03-03T12:00:10Z"),
+        gps("e2", "2026-03-04T12:00:10Z", driver="driver_2"),
+        gps("e3", "2026-03-03T12:00:50Z", driver="driver_3", status=" progress"),  # a day late
+        gps("e1", "2026-03-03T12:05:10Z", status="TO_PICKUP"),  # sent again with other content
+    ]
+    land(spark, f"{folder}/geo_records.parquet", docs)
+    counts = points_per_minute_windowed(spark, folder).collect()
+    assert sorted((r.window_start.day, r.window_end.minute, r.status, r.points, r.drivers) for r in counts) == [(3, 1, "PROGRESS", 2, 2), (4, 1, "PROGRESS", 1, 1)]
+
+
 def test_lake_rerun_replaces_only_its_dates(spark):
     from ridestream.sources.lake import write_replacing_partitions
 
