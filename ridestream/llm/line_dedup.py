@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from ridestream.sources.storage import materialize
 
-#: Share of a page's text from which on common lines make it a copy. Two pages that share
-#: so much agree to 80% of all that they hold, which is near enough for duplicates.
-COPIED = 8 / 9
-
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -50,15 +46,17 @@ def boilerplate_lines(documents: DataFrame, host: str, *, ratio: float, min_page
     )
 
 
-def drop_boilerplate(spark: SparkSession, documents: DataFrame, *, host: str = "source", ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(spark: SparkSession, documents: DataFrame, *, host: str = "source", ratio: float = 0.1, min_pages: int = 3, copied: float = 8 / 9) -> DataFrame:
     """``documents`` without the lines found on more than ``ratio`` of their host's pages.
 
     A line counts once per page and has to stand on ``min_pages`` pages at
-    least, so small sites keep their text. A page that consists of such lines
-    alone, or nearly so (``COPIED``), is a copy of other pages, not boilerplate,
-    and keeps its text for the removal of duplicates to judge. Blank lines stay. Null texts stay
-    null; pages without a host count as one host. All columns are kept, and
-    ``lines`` and ``lines_dropped`` are added (replaced if they exist).
+    least, so that two copies of a page don't make its text common on a small
+    site. A page of whose text such lines make up the share ``copied`` or more
+    is a copy of other pages, not boilerplate, and keeps its text for the
+    removal of duplicates to judge: by default, two such pages agree to 80% of
+    all that they hold. Blank lines stay. Null texts stay null; pages without a
+    host count as one host. All columns are kept, and ``lines`` and
+    ``lines_dropped`` are added (replaced if they exist).
 
     The list of a host is bounded by its mean number of lines per page
     divided by ``ratio``.
@@ -70,7 +68,7 @@ def drop_boilerplate(spark: SparkSession, documents: DataFrame, *, host: str = "
     own = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(common, _line_hash(line)), F.lit(False)))
     joined = documents.join(found, documents[host].eqNullSafe(found["_site"]), "left")
     with_own = joined.withColumn("_own", F.when(F.size(common) > 0, own).otherwise(lines))
-    enough_left = _letters(F.col("_own")) > (1 - COPIED) * _letters(lines)
+    enough_left = _letters(F.col("_own")) > (1 - copied) * _letters(lines)
     kept = F.when((F.size("_own") == F.size(lines)) | enough_left, F.col("_own")).otherwise(lines)
     return (
         with_own.withColumn("_own", kept)

@@ -6,8 +6,9 @@ vectors are compared, and those that links connect form a group, however many
 they are. Every vector remembers its nearest neighbours in its own group and,
 apart from them, those outside, so a dense group can't hide what lies next to
 it. Then neighbours of neighbours meet and join groups until no two groups
-are found to be linked. An audit compares some vectors with all others and
-asks for more cells while links are missing.
+are found to be linked. An audit compares some vectors with all others. While
+links are missing, the search goes on with more cells, and full lists of
+neighbours grow.
 
 Within each group all vectors are compared in double precision, so counts do
 not depend on the lists' length.
@@ -262,8 +263,11 @@ def _groups(spark: SparkSession, vectors: DataFrame, similarity: float, k: int,
             new = not found.where(F.col("near") >= least).isEmpty()
         if _missing_share(spark, vectors, groups, least) <= 1 - recall:
             return groups
-        trees = range(trees.stop, 2 * trees.stop)
-    raise RuntimeError(f"over {1 - recall:.0%} of the links between vectors are still missing; allow more searches")
+        trees, k = range(trees.stop, 2 * trees.stop), 2 * k
+    # The graph has not found enough: all vectors of one length count as a group, whose members are all compared.
+    length = F.size("unit").alias("length")
+    first = vectors.groupBy(length).agg(F.min("vec_id").alias("component"))
+    return vectors.select(F.col("vec_id").alias("node"), length).join(first, "length").drop("length")
 
 
 def near_duplicate_vectors(
@@ -277,8 +281,10 @@ def near_duplicate_vectors(
     holds a null or non-finite number is linked with nothing, and so are
     vectors of different length and rows that repeat a ``vec_id``.
 
-    Raises an error if after ``most_searches`` searches, each with twice the
-    cells, audited vectors still miss more than ``1 - recall`` of their links.
+    If after ``most_searches`` searches, each with twice the cells and twice as
+    long lists, audited vectors still miss more than ``1 - recall`` of their
+    links, all vectors are compared in blocks. The result is then exact, but
+    the time grows with the square of their number.
     """
     given = embeddings.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
     keys, vectors = _distinct(spark, given)

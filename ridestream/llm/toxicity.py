@@ -34,8 +34,6 @@ IDENTITY_TERMS = (
 )
 #: Lengths of word beginnings in bytes that count as features beside whole words.
 BEGINNINGS = (4, 5, 6, 7, 8)
-#: Longer texts are not used for training.
-LONGEST_SAMPLE = 8_000
 
 
 def text_features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -124,18 +122,19 @@ def train_toxicity(texts: list[str], toxic: np.ndarray, *, share: float | None =
     return ToxicityModel(features, weights.astype(np.float64), float(bias + (odds(np.clip(share, 1e-6, 1 - 1e-6)) - odds(rate) if share else 0)))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, *, per_label: int = 2500) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, *, per_label: int = 2500, longest: int = 8_000) -> ToxicityModel:
     """Train on ``documents`` (``doc_id, text``) that ``labels`` (``doc_id, toxic``) marks 0 or 1.
 
     About ``per_label`` texts of each label are used, chosen by a hash of their
-    id, and of these the ones up to ``LONGEST_SAMPLE`` characters.
-    Null labels and texts are left out.
+    id. Of one with more than ``longest`` characters, a stretch of that length
+    is used that starts anywhere. Null labels and texts are left out.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
     toxic, clean = known.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     wanted = F.when(F.col("toxic") == 1, per_label / max(toxic, 1)).otherwise(per_label / max(clean, 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < wanted * 1_000_000)
-    texts = documents.select("doc_id", "text").where(F.length("text") <= LONGEST_SAMPLE)
+    start = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.length("text") - longest, F.lit(0)) + 1)
+    texts = documents.where("text is not null").select("doc_id", F.substring("text", start.cast("int") + 1, F.lit(longest)).alias("text"))
     sample = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"])
     return train_toxicity(sample["text"].tolist(), sample["toxic"].to_numpy() == 1, share=toxic / max(toxic + clean, 1))
 

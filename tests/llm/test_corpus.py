@@ -21,7 +21,7 @@ from ridestream.llm.line_dedup import drop_boilerplate
 from ridestream.llm.nn_descent import _missing_share, near_duplicate_vectors
 from ridestream.llm.packing import pack_documents
 from ridestream.llm.suffix_dedup import repeated_passages
-from ridestream.llm.toxicity import train_toxicity
+from ridestream.llm.toxicity import fit_toxicity, score_toxicity, train_toxicity
 from ridestream.llm.trie import EliasFano
 
 RNG = random.Random(5)
@@ -257,6 +257,15 @@ def test_dense_groups_of_vectors_are_joined(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {k: (119, k // 120 * 120) if k < 240 else (0, k) for k in range(540)}
 
 
+def test_vectors_are_all_compared_when_the_search_may_not_go_on(spark):
+    rng = np.random.default_rng(9)
+    vectors = [centre + spread * rng.standard_normal(size) for size in (8, 12) for spread in (0.2, 0.4) for centre in rng.standard_normal((30, size)) for _ in range(5)]
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(spark, table, most_searches=0).collect()}
+    cosine = lambda a, b: a @ b / math.sqrt((a @ a) * (b @ b)) if len(a) == len(b) else 0.0
+    assert found == {k: sum(cosine(v, w) >= 0.9 for w in vectors) - 1 for k, v in enumerate(vectors)}
+
+
 def test_a_large_group_does_not_hide_missing_links(spark):
     """All links of 30 pairs are missing, while those of a group with most vectors are known."""
     rng = np.random.default_rng(8)
@@ -277,6 +286,34 @@ def test_near_copies_keep_their_text(spark):
     assert all(found[k].text == text.removesuffix("\nMenu") for k, text, _ in rows[8:])
 
 
+def test_menu_of_a_small_site(spark):
+    rows = [(k, f"Home | News\n{prose(30)}", "small") for k in range(4)]
+    rows += [(k, "Only once", None) for k in (10, 11)] + [(12, None, "small"), (13, "", "small")]
+    found = {r.doc_id: r.text for r in drop_boilerplate(spark, spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {k: text and text.removeprefix("Home | News\n") for k, text, _ in rows}
+
+
+def test_toxicity_is_learnt_from_long_texts_and_scored_whole(spark):
+    """Made-up insults; nearly all labelled texts are longer than what is used of each."""
+    rng = random.Random(4)
+    insults = ["you utter fool", "you worthless liar", "you stupid clown"]
+    rows = []
+    for k in range(240):
+        words = prose(rng.choice([40, 300])).split()
+        for at in range(0, len(words), 15) if k % 2 else ():
+            words[at] += f" {rng.choice(insults)}"
+        rows.append((k, " ".join(words), "mine"))
+    rows += [(1000, None, "mine"), (1001, "", "mine"), (1002, rows[1][1], "mine"), (1002, rows[1][1], "mine")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(160)] + [(160, None), (None, 1)], "doc_id long, toxic int")
+    model = fit_toxicity(documents, labels, longest=200)
+    found = [(r.doc_id, r.score) for r in score_toxicity(spark, documents, model).collect()]
+    assert len(found) == len(rows) and all((score >= 0.5) == (k % 2 == 1) for k, score in found if 160 <= k < 240)
+    assert {score < 0.5 for k, score in found if k in (1000, 1001)} == {True} and len({score for k, score in found if k in (1, 1002)}) == 1
+    nothing = documents.limit(0)
+    assert score_toxicity(spark, nothing, fit_toxicity(nothing, labels.limit(0))).count() == 0
+
+
 def test_passages_that_end_in_a_frequent_phrase(spark):
     """The last 45 words of each passage also stand in 60 other documents."""
     rows = []
