@@ -4,7 +4,7 @@ import pytest
 
 from helpers import gps, lifecycle, record, records_df
 from ridestream.functions.schemas import PLACEHOLDER_TRIP_ID
-from ridestream.plans import batch
+from ridestream.plans import batch, streams
 from ridestream.sources.storage import new_folder
 
 
@@ -74,3 +74,21 @@ def test_late_records_by_hour(spark, feeds):
     geo = {(hour.day, hour.hour, *rest) for topic, hour, *rest in found if topic == "topic.geolocation"}
     # The retry of g1 came at 12:00:30; g4 is stamped later than it was sent.
     assert geo == {(3, 11, 2, 2, 150.0), (3, 12, 3, 0, 14.0), (2, 23, 1, 1, 43251.0)}
+
+
+def test_last_position_of_each_driver(spark, feeds):
+    found = rows(streams.driver_latest_location(spark, feeds), "driver_id", "trip_id", "event_ts")
+    assert {(driver, trip, ts.second) for driver, trip, ts in found} == {("driver_1", "trip-1", 5), ("driver_2", "trip-2", 6)}
+
+
+def test_current_state_of_each_trip(spark, feeds):
+    found = rows(streams.trip_state_upsert(spark, feeds), "trip_id", "state", "driver_id", "events")
+    assert found == {("trip-1", "CANCELLED", "driver_1", 3), ("trip-3", "REQUESTED", None, 1), ("trip-4", "REQUESTED", None, 1)}
+
+
+def test_cells_by_hour_and_hottest_cell(spark, feeds):
+    found = rows(batch.grid_heatmap_hourly(spark, feeds), "cell_lat", "cell_lon", "hour", "points", "drivers")
+    assert {(lat, lon, hour.day, hour.hour, *rest) for lat, lon, hour, *rest in found} == {
+        (459, -7410, 2, 23, 1, 1), (459, -7410, 3, 11, 1, 1), (459, -7410, 3, 12, 3, 2)
+    }
+    assert rows(batch.top_hot_cells(spark, feeds), "rank", "trips", "points") == {(1, 2, 4)}
