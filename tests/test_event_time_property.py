@@ -67,3 +67,10 @@ def test_long_epoch_text(spark):
     texts = {"0001772409600000": 1772409600000, "1772409600000": 1772409600000, "9" * 18: None, "9" * 40: None}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.unix_millis(parse_event_time("t")).alias("ms")).collect()
     assert {r.t: r.ms for r in rows} == texts
+
+
+def test_parse_is_cheap_to_repeat(spark):
+    """A filter on the event time repeats the whole column, so it may hold two checks but no extraction."""
+    texts = spark.createDataFrame([("2026-03-03T12:00:00Z",)], "s string").select(parse_event_time("s").alias("t"))
+    plan = texts.where("t is not null")._jdf.queryExecution().toString()
+    assert "regexp_" not in plan and "RLIKE" in plan

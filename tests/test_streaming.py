@@ -431,3 +431,29 @@ def test_replayed_batch_after_crash_leaves_keyed_table_unchanged(spark):
     assert stored.count() == 7
     table = merges.first_per_key(stored, "event_id", ["_ts", "_partition", "_offset"], GEO_EVENTS_COLUMNS)
     assert sorted(r.event_id for r in table.collect()) == [f"e{i}" for i in range(6)]
+
+
+def feed_folder(spark):
+    """A data folder with a GPS topic: two drivers, one retry, one record without a driver and one that isn't valid."""
+    folder = new_folder(spark, "feed")
+    docs = [gps("p1", "2026-03-03T12:00:10Z", driver="a"), gps("p2", "2026-03-03T12:00:20Z", driver="b"), gps("p1", "2026-03-03T12:00:10Z", driver="a")]
+    docs += [gps("p3", "2026-03-03T12:01:00Z", driver=None), gps("p4", "never")]
+    land_records(records_df(spark, [record(d, offset=k, seconds=k) for k, d in enumerate(docs)]), f"{folder}/geo_records.parquet")
+    return folder
+
+
+def test_flows_share_the_valid_arrivals_of_a_feed(spark):
+    from ridestream.plans import streams
+
+    seen, out = [], new_folder(spark, "beside")
+
+    def beside(arrived, checkpoint):
+        seen.append(arrived.read(spark).count())
+        stream = spark.readStream.schema(arrived.schema).parquet(arrived.path)
+        return stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).trigger(**AVAILABLE_NOW).start()
+
+    arrived = streams._valid_arrivals(spark, feed_folder(spark), "geo_records", ["driver_id"], beside)
+    ids = lambda df: sorted(r.event_id for r in df.collect())
+    assert ids(arrived.read(spark)) == ids(spark.read.parquet(out)) == ["p1", "p1", "p2", "p3"]
+    assert len(seen) == 2 and seen[0] < seen[1] == 4
+    assert ids(streams._first_valid(spark, arrived)) == ["p1", "p2", "p3"]
