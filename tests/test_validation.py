@@ -70,3 +70,10 @@ def test_quarantine_holds_raw_payloads(spark):
     rows = [record("ping", offset=0), record(gps("e1", "2026-03-03T12:00:00Z"), offset=1)]
     q = V.quarantine(V.geo_verdicts(records_df(spark, rows))).collect()
     assert [(bytes(r.value), r.reason) for r in q] == [(b"ping", "bad_json")]
+
+
+def test_some_columns_of_clean_points(spark):
+    """The earliest arrival counts, though its place in the topic isn't asked for."""
+    later, first = (record(gps("e1", "2026-03-03T12:00:00Z", lat=lat), offset=at, seconds=at) for lat, at in ((1.0, 9), (2.0, 3)))
+    points = V.geo_clean_points(records_df(spark, [later, first, record(gps("e2", "bad"), offset=1)]), columns=("lat", "event_id"))
+    assert [tuple(r) for r in points.collect()] == [(2.0, "e1")]
