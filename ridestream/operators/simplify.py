@@ -66,6 +66,13 @@ def _point() -> Column:
     return F.struct("seq", "x", "y").cast(END)
 
 
+def _flat(prefix: str, shrink: Column) -> Column:
+    """A point in metres on the plane of its trip."""
+    metres = F.lit(EARTH_RADIUS_KM * 1000.0)
+    x, y = metres * F.radians(f"{prefix}lon") * shrink, metres * F.radians(f"{prefix}lat")
+    return F.struct(F.col(f"{prefix}seq").alias("seq"), x.alias("x"), y.alias("y")).cast(END)
+
+
 def simplified_gps_traces(spark: SparkSession, clean_points: DataFrame, tolerance_m: float = 25.0, points_per_task: int = 20_000) -> DataFrame:
     """The points of each trip that keep its trace within ``tolerance_m``, numbered from 1.
 
@@ -73,12 +80,13 @@ def simplified_gps_traces(spark: SparkSession, clean_points: DataFrame, toleranc
     equally far away, the earliest is kept.
     """
     ordered = materialize(spark, point_sequence(clean_points).select("trip_id", "seq", "event_id", "event_ts", "lat", "lon"), "ordered-points")
-    first = ordered.where("seq = 1").select("trip_id", F.cos(F.radians("lat")).alias("shrink"))
-    metres = F.lit(EARTH_RADIUS_KM * 1000.0)
-    flat = materialize(spark, ordered.join(first, "trip_id").select("trip_id", "seq", (metres * F.radians("lon") * F.col("shrink")).alias("x"), (metres * F.radians("lat")).alias("y")), "flat-points")
-    ends = flat.groupBy("trip_id").agg(F.min_by(_point(), "seq").alias("a"), F.max_by(_point(), "seq").alias("b"))
+    place = F.struct("seq", "lat", "lon")
+    ends = ordered.groupBy("trip_id").agg(F.min_by(place, "seq").alias("first"), F.max_by(place, "seq").alias("last"))
+    shrink = F.cos(F.radians("first.lat"))
+    ends = ends.select("trip_id", shrink.alias("shrink"), _flat("first.", shrink).alias("a"), _flat("last.", shrink).alias("b"))
     kept = [ends.select("trip_id", F.explode(F.array_distinct(F.array("a.seq", "b.seq"))).alias("seq"))]
-    inner = flat.join(ends, "trip_id").where((F.col("seq") > F.col("a.seq")) & (F.col("seq") < F.col("b.seq")))
+    between = ordered.select("trip_id", "seq", "lat", "lon").join(ends, "trip_id").where((F.col("seq") > F.col("a.seq")) & (F.col("seq") < F.col("b.seq")))
+    inner = between.select("trip_id", _flat("", F.col("shrink")).alias("p"), "a", "b").select("trip_id", "p.*", "a", "b")
     length = F.col("b.seq") - F.col("a.seq")
     solved = []
     away = _off_line(F.col("x"), F.col("y"), (F.col("a.x"), F.col("a.y")), (F.col("b.x"), F.col("b.y")), lambda v, top: F.least(v, F.lit(top)), lambda v, low: F.greatest(v, F.lit(low)), F.sqrt)
