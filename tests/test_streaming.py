@@ -457,3 +457,8 @@ def test_flows_share_the_valid_arrivals_of_a_feed(spark):
     assert ids(arrived.read(spark)) == ids(spark.read.parquet(out)) == ["p1", "p1", "p2", "p3"]
     assert len(seen) == 2 and seen[0] < seen[1] == 4
     assert ids(streams._first_valid(spark, arrived)) == ["p1", "p2", "p3"]
+
+
+def test_landed_records_are_stored_densely(spark):
+    names = list_folder(spark, f"{feed_folder(spark)}/geo_records.parquet")
+    assert any(name.endswith(".zstd.parquet") for name in names) and not any("snappy" in name for name in names)
