@@ -459,6 +459,18 @@ def test_flows_share_the_valid_arrivals_of_a_feed(spark):
     assert ids(streams._first_valid(spark, arrived)) == ["p1", "p2", "p3"]
 
 
+def test_latest_locations_take_each_batch_once(spark):
+    """Every row has a driver, so none is looked for that would have to be quarantined."""
+    from ridestream.plans import streams
+    from ridestream.sources.storage import shared_root
+
+    before = set(list_folder(spark, shared_root(spark)))
+    found = streams.driver_latest_location(spark, feed_folder(spark)).collect()
+    assert sorted((r.driver_id, r.status) for r in found) == [("a", "PROGRESS"), ("b", "PROGRESS")]
+    new = set(list_folder(spark, shared_root(spark))) - before
+    assert any(name.startswith("driver-latest-") for name in new) and not any(name.endswith("-quarantine") for name in new)
+
+
 def test_landed_records_are_stored_densely(spark):
     names = list_folder(spark, f"{feed_folder(spark)}/geo_records.parquet")
     assert any(name.endswith(".zstd.parquet") for name in names) and not any("snappy" in name for name in names)
