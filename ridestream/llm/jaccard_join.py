@@ -16,6 +16,7 @@ together are never written, so large groups of copies stay cheap.
 
 from __future__ import annotations
 
+import heapq
 import math
 
 import numpy as np
@@ -89,15 +90,18 @@ def _sets(n: int, wanted):
 
 
 class Region:
-    """Sets of one region, and the links found between them."""
+    """Sets of one region, and the links found between them: fewer than there are sets."""
 
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sizes = np.array([len(s) for s in sets])
-        _, places = np.unique(np.concatenate(sets), return_inverse=True)
+        _, places, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         self.sets = np.split(places, np.cumsum(self.sizes)[:-1])
-        self.marked = np.zeros(int(places.max()) + 1, bool)
+        #: N-grams of each set that others hold too, the most that it can have in common with one.
+        self.shared = np.array([np.count_nonzero(holders[s] > 1) for s in self.sets])
+        self.marked = np.zeros(len(holders), bool)
         self.percent, self.reach = percent, 1 - percent / 100 + 1e-9
         self.links: list[tuple[int, int]] = []
+        self._parent = list(range(len(sets)))
 
     def compare(self, pivot: int, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Jaccard distance of the members from a pivot, and which are linked with it."""
@@ -111,36 +115,50 @@ class Region:
 
     def join(self, members: np.ndarray) -> None:
         """Find links that connect all members that are connected at all."""
-        if len(members) >= SPLIT_FROM:
-            pivots = members[np.linspace(0, len(members) - 1, _SPLIT_INTO).astype(int)]
-            distance = np.array([self.compare(p, members)[0] for p in pivots])
+        large = len(members) >= SPLIT_FROM
+        pivots = members[np.linspace(0, len(members) - 1, _SPLIT_INTO if large else 1).astype(int)]
+        distance = np.array([self.compare(p, members)[0] for p in pivots])
+        if large:
             inside = distance <= distance.min(0) + 2 * self.reach
-            if inside.sum(1).max() <= len(members) * 3 // 4:
+            if (inside.sum(1) ** 2).sum() <= len(members) ** 2 // 2:
                 for row in inside:
                     self.join(members[row])
                 return
-        while len(members) > 1:
-            distance, linked = self.compare(members[0], members)
-            self.links += [(members[0], m) for m in members[linked][1:]]
-            far = ~linked
-            if not far.any():
-                return
-            # Linked members belong together already; those near a far one may still connect it.
-            window = linked & (distance >= distance[far].min() - self.reach)
-            window[0] = False
-            members = np.concatenate([members[far], members[window]])
-            if not window.any():
-                continue
-            members = self._settle(members, int(far.sum()))
-
-    def _settle(self, members: np.ndarray, far: int) -> np.ndarray:
-        """Compare the linked members at the end with the far ones only; return the far ones."""
-        border, rest = members[far:], members[:far]
-        few, many = sorted((border, rest), key=len)
-        for m in few:
-            _, linked = self.compare(m, many)
-            self.links += [(m, other) for other in many[linked]]
-        return rest
+        # Each group grows from one member, and only members not yet reached are compared. Those with the
+        # fewest n-grams of their own come first, since they reach most others at once.
+        order = np.argsort(self.sizes[members] - self.shared[members], kind="stable")
+        members, distance = members[order], distance[:, order]
+        left, reached = np.flatnonzero(100 * self.shared[members] >= self.percent * self.sizes[members]), []
+        while len(left):
+            if not reached:
+                reached, left = [left[0]], left[1:]
+            k = heapq.heappop(reached)
+            near = np.flatnonzero(self._may_link(members[k], members[left]))
+            near = near[(np.abs(distance[:, left[near]] - distance[:, [k]]) <= self.reach).all(0)]
+            if len(near):
+                near = near[self.compare(members[k], members[left[near]])[1]]
+                self._link(members[k], members[left[near]])
+                for found in left[near].tolist():
+                    heapq.heappush(reached, found)
+                left = np.delete(left, near)
+
+    def _may_link(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Whether the n-grams that sets share with any other are enough for a link."""
+        common = np.minimum(self.shared[one], self.shared[others])
+        return (100 + self.percent) * common >= self.percent * (self.sizes[one] + self.sizes[others])
+
+    def _link(self, one: int, others: np.ndarray) -> None:
+        """Keep the links that join two groups; members may meet again in another part of the region."""
+        for other in others.tolist():
+            a, b = self._head(one), self._head(other)
+            if a != b:
+                self._parent[b] = a
+                self.links.append((one, other))
+
+    def _head(self, one: int) -> int:
+        while self._parent[one] != one:
+            self._parent[one] = one = self._parent[self._parent[one]]
+        return one
 
 
 def _join_region(percent: int):
@@ -180,7 +198,10 @@ def jaccard_groups(spark: SparkSession, documents: DataFrame, *, n: int = 5, per
     )
     regions = same.select("doc_id", F.explode("regions").alias("region"))
     shared = regions.groupBy("region").agg(F.min("doc_id").alias("a"), F.count("*").alias("members")).where("members > 1")
-    together = materialize(spark, connected_components(spark, regions.join(shared, "region").select("a", F.col("doc_id").alias("b"))), "regions")
+    # Of a document's regions, all lead to the one with the smallest id, so that it needs one edge and not one per region.
+    heads = regions.where("doc_id IS NOT NULL").join(shared, "region").groupBy("doc_id").agg(F.collect_set("a").alias("heads"))
+    edges = heads.select(F.array_min("heads").alias("a"), F.explode(F.array_append("heads", F.col("doc_id"))).alias("b"))
+    together = materialize(spark, connected_components(spark, edges), "regions")
     wanted = bit_map(spark, together.select(F.xxhash64("node").alias("hash")), "hash")
     sets = texts.withColumn("hash", F.xxhash64("doc_id")).mapInArrow(_sets(n, wanted), "doc_id bigint, own array<bigint>")
     sizes = together.join(same.select(F.col("doc_id").alias("node"), "n_shingles"), "node").groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))

@@ -130,6 +130,22 @@ def test_large_region_is_joined_exactly():
     assert groups(region.links) == groups(want)
 
 
+
+@pytest.mark.parametrize("size", [500, 2000])
+def test_near_copies_need_no_more_links_than_members(size):
+    rng = np.random.default_rng(1)
+    sets = []
+    for k in range(1, size + 1):  # up to 20 n-grams are changed, so that some copies are linked and some are not
+        changed = rng.choice(100, rng.integers(1, 21) if k > 1 else 15, replace=False)
+        sets.append(np.union1d(np.delete(np.arange(100), changed), 100 * k + changed))
+    region = Region(sets, 80)
+    compare, compared = region.compare, []
+    region.compare = lambda pivot, members: compared.append(len(members)) or compare(pivot, members)
+    region.join(np.arange(size))
+    assert size // 4 < len(region.links) < size
+    assert sum(compared) < 20 * size
+
+
 def test_languages_of_held_out_texts(spark):
     kinds = {"aa": "the and with that from this", "bb": "der die und mit das nicht", "cc": "ñque los para según más ño"}
     make = lambda words: " ".join(RNG.choices(words.split(), k=25))
